@@ -49,3 +49,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own tables, under the shared checkpoint folder
+    when the session names one, else under the SQL warehouse folder."""
+    import uuid
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/namelens-{name}-{uuid.uuid4().hex[:12]}"
