@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelens.operators import metrics as M
+from namelens.operators import quality as Q
+from namelens.operators import vocabulary as V
 from namelens.sources import records as R
-from namelens.sources import tables
+from namelens.session import work_dir
+from namelens.sources import sinks, tables
 
 
 def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +132,54 @@ def name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
              .unionByName(calls.select(F.col("callee").alias("name")))
              .distinct())
     return names.select("name", tokens("name").alias("tokens"))
+
+
+def _records(spark: SparkSession, tables_dir: str):
+    extract = _extract(spark, tables_dir)
+    return R.method_id_records(extract), R.method_call_records(extract)
+
+
+def callee_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and callee: calls, files and distinct calling methods."""
+    return V.callee_frequency(scan_method_calls(spark, tables_dir))
+
+
+def caller_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calling method: call edges and distinct callees."""
+    return V.caller_fan_out(scan_method_calls(spark, tables_dir))
+
+
+def token_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and token of identifiers and callees: occurrences and files."""
+    return V.token_vocabulary(*_records(spark, tables_dir))
+
+
+def name_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and role (method, identifier, callee): records per name length."""
+    return V.name_length_histogram(*_records(spark, tables_dir))
+
+
+def approx_token_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct name tokens per run."""
+    return V.approx_token_unique(*_records(spark, tables_dir))
+
+
+def records_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank, malformed, fused and repeated lines per run and output."""
+    return Q.records_quality_report(_extract(spark, tables_dir), _fix_counts(spark, tables_dir))
+
+
+def metrics_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the metrics table as comma-separated text with a header in every
+    file, then read it back with explicit types: the same bag of rows."""
+    from pyspark.sql import types as T
+    out = path or work_dir(spark, "metrics-csv")
+    metrics = file_metrics(spark, tables_dir)
+    sinks.write_csv(metrics, out, header=True)
+    schema = T.StructType([
+        T.StructField("run", T.StringType()), T.StructField("filename", T.StringType()),
+        T.StructField("bug_fixes", T.LongType()), T.StructField("file_size", T.LongType()),
+        T.StructField("id_avg", T.DoubleType()), T.StructField("id_unique", T.LongType()),
+        T.StructField("method_avg", T.DoubleType()), T.StructField("method_unique", T.LongType()),
+        T.StructField("token_avg", T.DoubleType()), T.StructField("token_unique", T.LongType())])
+    return sinks.read_csv(spark, out, schema, header=True)
