@@ -381,3 +381,12 @@ SELECT r.repo, coalesce(commit_rows, 0) AS commit_rows, coalesce(change_rows, 0)
        coalesce(empty_messages, 0) AS empty_messages, coalesce(before_parent, 0) AS before_parent
 FROM repos r LEFT JOIN cs USING (repo) LEFT JOIN chs USING (repo) LEFT JOIN dch USING (repo)
 LEFT JOIN orph USING (repo) LEFT JOIN em USING (repo) LEFT JOIN bp USING (repo)"""
+
+WEEKLY_FIX_RATIO_SQL = HISTORY_SQL + """
+SELECT repo,
+       CAST(TIMESTAMP '1970-01-05 00:00:00' + to_days(CAST(floor((epoch(committed_at) - 345600) / 604800) * 7 AS INTEGER)) AS TIMESTAMP) AS week_start,
+       count(*) AS commits, sum(({IS_FIX})::BIGINT) AS fix_commits
+FROM dcommits GROUP BY ALL""".replace("{IS_FIX}", IS_FIX_SQL)
+
+FIX_COUNTS_STREAM_SQL = HISTORY_SQL + """
+SELECT repo, path, fix_count FROM counts"""

@@ -73,3 +73,18 @@ class KeyedTable:
         changed = combine(current, updates)
         untouched = current.join(updates.select(*self.key).distinct(), self.key, "left_anti")
         return self._commit(untouched.unionByName(changed), batch_id)
+
+    def replace(self, df: DataFrame, batch_id: str) -> bool:
+        """Make ``df`` the whole table (once per ``batch_id``)."""
+        return self._commit(df, batch_id)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
+        """Drop every current row whose key is in ``keys`` and add ``rows``
+        (which may hold zero, one or several rows per key)."""
+        if any(b == batch_id for b, _ in self._applied()):
+            return False
+        if self.version() == 0:
+            return self._commit(rows, batch_id)
+        current = self.read()
+        kept = current.join(keys.select(*self.key).distinct(), self.key, "left_anti")
+        return self._commit(kept.unionByName(rows), batch_id)
