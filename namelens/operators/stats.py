@@ -80,9 +80,9 @@ def _cov_col(a: str, b: str, columns: Sequence[str]) -> str:
 def _r_expr(a: str, b: str, columns: Sequence[str]) -> Column:
     cov = F.col(_cov_col(a, b, columns))
     denom = F.sqrt(F.col(f"var__{a}") * F.col(f"var__{b}"))
-    r = F.try_divide(cov, denom)
-    r = F.when((F.col(f"var__{a}") > 0) & (F.col(f"var__{b}") > 0), r)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    clamped = F.least(F.greatest(F.try_divide(cov, denom), F.lit(-1.0)), F.lit(1.0))
+    # greatest/least skip nulls, so the guard for constant columns comes last.
+    return F.when((F.col(f"var__{a}") > 0) & (F.col(f"var__{b}") > 0), clamped)
 
 
 def correlation_long(cov: DataFrame, columns: Sequence[str], group: Sequence[str] = (),

@@ -24,16 +24,22 @@ def write_colon_records(df: DataFrame, columns: Sequence[str], path: str,
     colon_lines(df, columns).write.mode(mode).text(path)
 
 
+# Nulls are written as \N so that they stay apart from empty strings, which
+# are written as "".
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
     """Comma-separated text, a header line in every file when ``header``."""
     (df.write.mode(mode).option("header", header).option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read comma-separated text back with explicit column types."""
     return (spark.read.schema(schema).option("header", header).option("escape", '"')
-            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+            .option("nullValue", NULL_MARK).option("multiLine", True).option("mode", "FAILFAST")
+            .csv(path))
 
 
 def write_single_file(df: DataFrame, path: str, header: bool = True) -> None:
