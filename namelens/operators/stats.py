@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from namelens.session import reused
+
 RESPONSE = "bug_fixes"
 NUMERIC_COLUMNS = ("bug_fixes", "file_size", "id_avg", "id_unique", "method_avg",
                    "method_unique", "token_avg", "token_unique")
@@ -48,9 +50,9 @@ ALIAS_TOLERANCE = 1e-10
 
 def complete_rows(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Rows with no null in ``columns``, the columns cast to double."""
-    out = df
-    for c in columns:
-        out = out.withColumn(c, F.col(c).cast("double"))
+    wanted = set(columns)
+    out = df.select(*[F.col(c).cast("double").alias(c) if c in wanted else F.col(c)
+                      for c in df.columns])
     return out.dropna(subset=list(columns))
 
 
@@ -96,10 +98,35 @@ def correlation_long(cov: DataFrame, columns: Sequence[str], group: Sequence[str
             .select(*group, "e.x", "e.y", "e.r", F.col("n").cast("long").alias("n")))
 
 
+_CORR = T.StructType([
+    T.StructField("x", T.StringType()), T.StructField("y", T.StringType()),
+    T.StructField("r", T.DoubleType()), T.StructField("n", T.LongType())])
+
+
+def correlation_matrix_frame(rows: DataFrame, columns: Sequence[str], diagonal: bool = True) -> DataFrame:
+    """Long-form correlations of one pooled table.
+
+    The covariance aggregate runs on the executors; its single row (an
+    8 x 8 matrix at most) is turned into the long form on the driver.
+    """
+    m = Moments.of(rows, columns)
+    out = []
+    for a in columns:
+        for b in columns:
+            if a == b and not diagonal:
+                continue
+            i, j = m.index(a), m.index(b)
+            va, vb = m.cov[i, i], m.cov[j, j]
+            r = None
+            if va > 0 and vb > 0:
+                r = float(min(1.0, max(-1.0, m.cov[i, j] / math.sqrt(va * vb))))
+            out.append((a, b, r, m.n))
+    return rows.sparkSession.createDataFrame(out, _CORR)
+
+
 def pearson(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, diagonal: bool = True) -> DataFrame:
     """Pearson matrix in long form (x, y, r, n)."""
-    rows = complete_rows(df, columns)
-    return correlation_long(covariance_frame(rows, columns), columns, diagonal=diagonal)
+    return correlation_matrix_frame(complete_rows(df, columns), columns, diagonal)
 
 
 # ---------------------------------------------------------------------------
@@ -159,9 +186,8 @@ def ranked_rows(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
 
 def spearman(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, diagonal: bool = True) -> DataFrame:
     """Spearman matrix in long form (x, y, r, n): Pearson of midranks."""
-    rows = complete_rows(df, columns)
-    ranked = ranked_rows(rows, columns)
-    return correlation_long(covariance_frame(ranked, columns), columns, diagonal=diagonal)
+    with reused(complete_rows(df, columns).select(*columns)) as rows:
+        return correlation_matrix_frame(ranked_rows(rows, columns), columns, diagonal)
 
 
 # ---------------------------------------------------------------------------
@@ -189,8 +215,9 @@ def with_significance(corr: DataFrame) -> DataFrame:
 
 def metric_correlations(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson and Spearman r, n and p-value for every ordered pair x != y."""
-    p = pearson(df, columns, diagonal=False).withColumn("method", F.lit("pearson"))
-    s = spearman(df, columns, diagonal=False).withColumn("method", F.lit("spearman"))
+    with reused(complete_rows(df, columns).select(*columns)) as rows:
+        p = pearson(rows, columns, diagonal=False).withColumn("method", F.lit("pearson"))
+        s = spearman(rows, columns, diagonal=False).withColumn("method", F.lit("spearman"))
     both = p.unionByName(s)
     return (both.withColumn("p_value", p_value_expr(F.col("r"), F.col("n")))
             .select("method", "x", "y", "r", "n", "p_value"))
@@ -225,15 +252,33 @@ class Moments:
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str]) -> "Moments":
-        row = covariance_frame(df, columns).first()
+        """Two passes on the executors: the means, then plain sums of the
+        centred values and their products (the shifted-data form, which
+        keeps full precision however large the values are)."""
+        with reused(df.select(*columns)) as cached:
+            return cls._of(cached, columns)
+
+    @classmethod
+    def _of(cls, df: DataFrame, columns: Sequence[str]) -> "Moments":
         k = len(columns)
-        means = np.array([row[f"mean__{c}"] or 0.0 for c in columns], dtype=float)
-        cov = np.zeros((k, k))
+        means_row = df.agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in columns]).first()
+        n = int(means_row["n"])
+        if n == 0:
+            return cls(columns, 0, np.zeros(k), np.zeros((k, k)))
+        means = np.array([means_row[c] for c in columns], dtype=float)
+        centred = df.select(*[(F.col(c) - F.lit(float(mu))).alias(c) for c, mu in zip(columns, means)])
+        aggs = [F.sum(c).alias(f"s__{c}") for c in columns]
         for i, a in enumerate(columns):
-            for j, b in enumerate(columns):
-                v = row[_cov_col(a, b, columns)]
-                cov[i, j] = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else v
-        return cls(columns, int(row["n"]), means, cov)
+            for b in columns[i:]:
+                aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p__{a}__{b}"))
+        row = centred.agg(*aggs).first()
+        s_vec = np.array([row[f"s__{c}"] for c in columns], dtype=float)
+        prod = np.zeros((k, k))
+        for i, a in enumerate(columns):
+            for j in range(i, k):
+                prod[i, j] = prod[j, i] = row[f"p__{a}__{columns[j]}"]
+        cov = (prod - np.outer(s_vec, s_vec) / n) / max(n - 1, 1) if n > 1 else np.zeros((k, k))
+        return cls(columns, n, means + s_vec / n, cov)
 
     def index(self, name: str) -> int:
         return self.columns.index(name)

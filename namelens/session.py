@@ -58,3 +58,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     import uuid
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/namelens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+class reused:
+    """Context manager that keeps a DataFrame cached while a block reads it
+    several times, then releases it.  A lost cached block is recomputed from
+    the lineage, so this only saves work; it never changes results."""
+
+    def __init__(self, df: DataFrame):
+        from pyspark import StorageLevel
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> DataFrame:
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
