@@ -48,3 +48,11 @@ def repository_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repository_metrics_frames(tables.source_snapshots(spark, tables_dir),
                                      tables.commits(spark, tables_dir),
                                      tables.commit_changes(spark, tables_dir))
+
+
+def repository_metrics_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``repository_metrics`` keyed by full path: every Java file keeps its own
+    naming metrics, however many files of its repository share its basename."""
+    return repository_metrics_frames(tables.source_snapshots(spark, tables_dir),
+                                     tables.commits(spark, tables_dir),
+                                     tables.commit_changes(spark, tables_dir), key="path")
