@@ -952,6 +952,11 @@ NODE_SCHEMA_DDL = ("repo string, path string, filename string, kind string, name
                    "begin_pos int, end_pos int, body_begin int, begin_line int, end_line int")
 
 
+# Node rows per output batch; a batch is flushed after the file that fills it,
+# so memory stays bounded however many files an input batch holds.
+OUTPUT_BATCH_ROWS = 65536
+
+
 def scan_batches(batches):
     """Turn batches of (repo, path, filename, content) into node batches.
 
@@ -964,8 +969,14 @@ def scan_batches(batches):
 
     sys.setrecursionlimit(max(sys.getrecursionlimit(), 20000))
     names = list(NODE_COLUMNS)
+
+    def to_batch(cols):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cols[n], type=pa.string() if i < 5 else pa.int32()) for i, n in enumerate(names)],
+            names=names)
+
+    cols = {n: [] for n in names}
     for batch in batches:
-        cols = {n: [] for n in names}
         data = batch.to_pydict()
         for repo, path, filename, content in zip(data["repo"], data["path"], data["filename"],
                                                  data["content"]):
@@ -984,6 +995,8 @@ def scan_batches(batches):
                 cols["body_begin"].append(body_begin)
                 cols["begin_line"].append(begin_line)
                 cols["end_line"].append(end_line)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[n], type=pa.string() if i < 5 else pa.int32()) for i, n in enumerate(names)],
-            names=names)
+            if len(cols["repo"]) >= OUTPUT_BATCH_ROWS:
+                yield to_batch(cols)
+                cols = {n: [] for n in names}
+    if cols["repo"]:
+        yield to_batch(cols)

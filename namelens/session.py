@@ -21,6 +21,9 @@ def build_session(master: str = "local[*]", app: str = "namelens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Source files vary from bytes to megabytes: cap Arrow batches by size
+        # as well as by row count before they reach the Python workers.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

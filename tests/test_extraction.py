@@ -188,3 +188,18 @@ def test_unparsable_files_reported(spark):
     bad = [r.path for r in X.unparsable_files(nodes).collect()]
     assert bad == ["bad/B.java"]
     assert {r.name for r in X.valid_nodes(nodes).collect()} == {"A"}
+
+
+def test_scanner_batches_are_bounded_and_complete(monkeypatch):
+    import pyarrow as pa
+
+    from namelens.functions import java_syntax
+    monkeypatch.setattr(java_syntax, "OUTPUT_BATCH_ROWS", 5)
+    texts = ["class A { void f() { int x = g(); } }", "class B {", "", CART]
+    batch = pa.RecordBatch.from_pydict({"repo": ["r"] * 4, "path": [f"p{i}" for i in range(4)],
+                                        "filename": ["F.java"] * 4, "content": texts})
+    out = list(java_syntax.scan_batches(iter([batch, batch])))
+    per_file = [len(java_syntax.scan_java(t)) if i != 1 else 1 for i, t in enumerate(texts)]
+    assert sum(b.num_rows for b in out) == 2 * sum(per_file)
+    assert all(b.num_rows < 5 + max(per_file) for b in out)
+    assert len(out) > 2
