@@ -292,6 +292,10 @@ WITH files AS (
   GROUP BY ALL
 )"""
 
+SOURCE_FILES_SQL = """
+SELECT repo, path, regexp_extract(path, '[^/]*$') AS filename, size_bytes AS file_size, content
+FROM source_snapshots WHERE ends_with(path, '.java') AND content IS NOT NULL"""
+
 FIX_COUNTS_PER_FILE_SQL = HISTORY_SQL + """
 SELECT repo, path, filename, fix_count, size_bytes FROM counts"""
 

@@ -244,3 +244,14 @@ bugs AS (
 )
 SELECT b.run, b.filename, b.bug_fixes, p.avg_len, p."unique"
 FROM bugs b JOIN per_file p ON b.run = p.run AND b.filename = p.filename"""
+
+NAME_TOKENS_SQL = f"""
+WITH three AS (
+  SELECT line FROM extract_records
+  WHERE output IN ('method_ids', 'method_map') AND len(string_split(line, ':')) = 3
+), names AS (
+  SELECT DISTINCT split_part(line, ':', 2) AS name FROM three
+  UNION
+  SELECT DISTINCT split_part(line, ':', 3) AS name FROM three
+)
+SELECT name, {tokens_sql('name')} AS tokens FROM names"""

@@ -571,3 +571,26 @@ c AS (SELECT metric, value, count(*) AS rows FROM lv GROUP BY metric, value)
 SELECT metric, value, rows,
        (sum(rows) OVER (PARTITION BY metric ORDER BY value) - rows) + (rows + 1) / 2.0 AS midrank
 FROM c"""
+
+
+def spearman_sql(metrics_sql: str, columns: Sequence[str] = NUMERIC_COLUMNS,
+                 diagonal: bool = True) -> str:
+    """Pearson of midranks: rank() is one more than the rows below a value,
+    and ties add half of their number less one."""
+    ranks = ",\n       ".join(
+        f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}"
+        for c in columns)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    return pearson_sql(f"SELECT {ranks}\nFROM ({metrics_sql}) WHERE {complete}", columns, diagonal)
+
+
+def simple_line_sql(metrics_sql: str, x: str = "id_unique", y: str = RESPONSE,
+                    model: str = "lr_1") -> str:
+    return f"""WITH fm AS ({metrics_sql}),
+d AS (SELECT CAST({y} AS DOUBLE) AS y, CAST({x} AS DOUBLE) AS x FROM fm
+      WHERE {y} IS NOT NULL AND {x} IS NOT NULL),
+fit AS (SELECT CASE WHEN var_samp(x) > 0 THEN regr_slope(y, x) END AS b,
+               avg(y) AS ybar, avg(x) AS xbar FROM d)
+SELECT '{model}' AS model, 'intercept' AS term, ybar - coalesce(b, 0) * xbar AS estimate FROM fit
+UNION ALL
+SELECT '{model}', '{x}', b FROM fit"""

@@ -123,14 +123,7 @@ def simple_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct method, identifier and callee name with its tokens."""
     from namelens.functions.names import name_tokens as tokens
-    extract = _extract(spark, tables_dir)
-    ids = R.method_id_records(extract)
-    calls = R.method_call_records(extract)
-    names = (ids.select(F.col("method").alias("name"))
-             .unionByName(ids.select(F.col("identifier").alias("name")))
-             .unionByName(calls.select(F.col("method").alias("name")))
-             .unionByName(calls.select(F.col("callee").alias("name")))
-             .distinct())
+    names = R.record_names(_extract(spark, tables_dir)).select("name").distinct()
     return names.select("name", tokens("name").alias("tokens"))
 
 

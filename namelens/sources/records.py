@@ -92,6 +92,15 @@ def method_call_rejects(extract: DataFrame) -> DataFrame:
             .select("run", "line", _reason_three(_METHOD_MAP).alias("reason")))
 
 
+def record_names(extract: DataFrame) -> DataFrame:
+    """(run, name) for the method and third fields of every ``method_ids`` and
+    ``method_map`` line of exactly three fields, repeats kept."""
+    parts = split_fields("line")
+    three = extract.where(F.col("output").isin("method_ids", "method_map")
+                          & (F.size(parts) == 3))
+    return three.select("run", F.explode(F.array(F.get(parts, 1), F.get(parts, 2))).alias("name"))
+
+
 def is_noise(line: Column | str, pattern: str = NOISE_PATTERN) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return c.rlike(pattern)
@@ -234,3 +243,38 @@ def repair_fused_rejects(extract: DataFrame) -> DataFrame:
                 .when(F.col("_head").isNull(), F.lit("no '.java:' file part"))
                 .otherwise(F.lit("piece holds ':' or '.'")).alias("reason"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the
+# parsers return.
+
+def _three_field_sql(output: str, names: tuple[str, str, str]) -> str:
+    fields = ", ".join(f"split_part(line, ':', {i + 1}) AS {n}" for i, n in enumerate(names))
+    non_empty = " AND ".join(f"split_part(line, ':', {i + 1}) <> ''" for i in range(3))
+    return (f"SELECT run, {fields} FROM extract_records "
+            f"WHERE output = '{output}' AND len(string_split(line, ':')) = 3 AND {non_empty}")
+
+
+METHOD_ID_RECORDS_SQL = _three_field_sql("method_ids", _METHOD_IDS)
+METHOD_CALL_RECORDS_SQL = _three_field_sql("method_map", _METHOD_MAP)
+
+NOISE_FREE_LINES_SQL = f"""
+SELECT run, line FROM fix_count_records WHERE NOT regexp_matches(line, '{NOISE_PATTERN}')"""
+
+BUG_COUNT_RECORDS_SQL = f"""
+SELECT run, split_part(line, ':', 1) AS filename,
+       CAST(split_part(line, ':', 2) AS BIGINT) AS bug_fixes,
+       CAST(split_part(line, ':', 3) AS BIGINT) AS file_size
+FROM fix_count_records
+WHERE NOT regexp_matches(line, '{NOISE_PATTERN}')
+  AND len(string_split(line, ':')) = 3 AND split_part(line, ':', 1) <> ''
+  AND regexp_full_match(split_part(line, ':', 2), '[0-9]+')
+  AND regexp_full_match(split_part(line, ':', 3), '[0-9]+')"""
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT run, output, line FROM extract_records"
+
+IDENTIFIER_RECORDS_SQL = """
+SELECT run, split_part(line, ':', 1) AS filename, split_part(line, ':', 2) AS name, line
+FROM extract_records
+WHERE output = 'all_ids' AND len(string_split(line, ':')) >= 2"""

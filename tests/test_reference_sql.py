@@ -12,6 +12,7 @@ from namelens.operators import quality as Q
 from namelens.operators import stats as S
 from namelens.operators import vocabulary as V
 from namelens.plans import history_jobs, records_jobs, stats_jobs
+from namelens.sources import records as R
 from namelens.streaming import fix_windows
 
 TABLES = ["source_snapshots", "commits", "commit_changes", "extract_records", "fix_count_records"]
@@ -49,6 +50,16 @@ CASES = [
     (history_jobs.commit_log_quality, H.COMMIT_LOG_QUALITY_SQL),
     (stats_jobs.corr_pearson, S.pearson_sql(M.FILE_METRICS_SQL)),
     (stats_jobs.metric_midranks, S.midranks_sql(M.FILE_METRICS_SQL)),
+    (stats_jobs.corr_spearman, S.spearman_sql(M.FILE_METRICS_SQL)),
+    (stats_jobs.ols_simple, S.simple_line_sql(M.FILE_METRICS_SQL)),
+    (records_jobs.scan_method_ids, R.METHOD_ID_RECORDS_SQL),
+    (records_jobs.scan_method_calls, R.METHOD_CALL_RECORDS_SQL),
+    (records_jobs.scan_bug_counts, R.BUG_COUNT_RECORDS_SQL),
+    (records_jobs.scan_identifiers, R.IDENTIFIER_RECORDS_SQL),
+    (records_jobs.filter_noise_lines, R.NOISE_FREE_LINES_SQL),
+    (records_jobs.distinct_records, R.DISTINCT_RECORDS_SQL),
+    (records_jobs.name_tokens, M.NAME_TOKENS_SQL),
+    (history_jobs.scan_source_files, H.SOURCE_FILES_SQL),
 ]
 
 
