@@ -1,26 +1,42 @@
 """A versioned, keyed Parquet table with idempotent batch merges.
 
-Each merge writes a complete new version folder and then records the batch id
-and version in a small log table.  A batch id already in the log is skipped,
+Each merge writes a complete new version into a folder of its own (named by
+version and a random suffix, never reused) and then records the batch id and
+that folder in a small log table.  A batch id already in the log is skipped,
 so re-running a merge (after a failure or by mistake) changes nothing; a crash
-between the two writes leaves an unreferenced version that the next attempt
-overwrites.  Readers always see the version the log names last.
+between the two writes leaves an unreferenced folder that no reader sees.
+Nothing is ever overwritten or deleted.  Readers see the version the log
+names last.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("version", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there.
+    Any other failure (permissions, corrupt files) is raised."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class KeyedTable:
     """Table keyed by ``key`` columns, stored under ``root``."""
 
@@ -29,32 +45,29 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.key = list(key)
 
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-
-    def _applied(self) -> list[tuple[str, int]]:
+    def _applied(self) -> list[tuple[str, int, str]]:
         # The log holds one small row per merged batch.
-        return [(r.batch_id, r.version) for r in self._log().collect()]
+        log = read_if_present(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
+        return [] if log is None else [(r.batch_id, r.version, r.folder) for r in log.collect()]
 
     def version(self) -> int:
-        return max((v for _, v in self._applied()), default=0)
+        return max((v for _, v, _ in self._applied()), default=0)
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        applied = self._applied()
+        if not applied:
             raise LookupError(f"no version of {self.root} has been written")
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}")
+        _, _, folder = max(applied, key=lambda entry: entry[1])
+        return self.spark.read.parquet(f"{self.root}/{folder}")
 
     def _commit(self, df: DataFrame, batch_id: str) -> bool:
         applied = self._applied()
-        if any(b == batch_id for b, _ in applied):
+        if any(b == batch_id for b, _, _ in applied):
             return False
-        v = max((v for _, v in applied), default=0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v{v:06d}")
-        (self.spark.createDataFrame([(batch_id, v)], _LOG_SCHEMA)
+        v = max((v for _, v, _ in applied), default=0) + 1
+        folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        (self.spark.createDataFrame([(batch_id, v, folder)], _LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
         return True
 
@@ -66,8 +79,7 @@ class KeyedTable:
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
         """Upsert ``updates``: ``combine(current, updates)`` returns the rows
         for the keys of ``updates``; all other current rows are kept."""
-        applied = self._applied()
-        if any(b == batch_id for b, _ in applied):
+        if any(b == batch_id for b, _, _ in self._applied()):
             return False
         current = self.read()
         changed = combine(current, updates)
@@ -81,10 +93,45 @@ class KeyedTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
         """Drop every current row whose key is in ``keys`` and add ``rows``
         (which may hold zero, one or several rows per key)."""
-        if any(b == batch_id for b, _ in self._applied()):
+        if any(b == batch_id for b, _, _ in self._applied()):
             return False
         if self.version() == 0:
             return self._commit(rows, batch_id)
         current = self.read()
         kept = current.join(keys.select(*self.key).distinct(), self.key, "left_anti")
         return self._commit(kept.unionByName(rows), batch_id)
+
+
+class BatchStore:
+    """Append-only store of micro-batches under ``root``.
+
+    Each batch is written once, into a folder of its own, and logged only
+    after the write completed; a batch id already logged is skipped, so a
+    replayed batch adds nothing.  Folders of attempts that failed before
+    logging are never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _logged(self) -> list[tuple[str, str]]:
+        log = read_if_present(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
+        return [] if log is None else [(r.batch_id, r.folder) for r in log.collect()]
+
+    def add(self, df: DataFrame, batch_id: str) -> bool:
+        logged = self._logged()
+        if any(b == batch_id for b, _ in logged):
+            return False
+        folder = f"batch-{len(logged) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        (self.spark.createDataFrame([(batch_id, len(logged) + 1, folder)], _LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
+        return True
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Every logged batch, as one DataFrame with ``schema``."""
+        folders = [f"{self.root}/{folder}" for _, folder in self._logged()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -1,7 +1,8 @@
 """Writers: colon records, comma-separated tables and single-file delivery.
 
 All writers run on the executors, one file per partition; nothing is collected
-to the driver.
+to the driver.  Like Spark's own writers they refuse an existing path unless
+the caller asks for ``mode='append'`` or ``mode='overwrite'``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def colon_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def write_colon_records(df: DataFrame, columns: Sequence[str], path: str,
-                        mode: str = "overwrite") -> None:
+                        mode: str = "errorifexists") -> None:
     """Write colon records as text; ``mode='append'`` adds to earlier output."""
     colon_lines(df, columns).write.mode(mode).text(path)
 
@@ -29,7 +30,7 @@ def write_colon_records(df: DataFrame, columns: Sequence[str], path: str,
 NULL_MARK = "\\N"
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Comma-separated text, a header line in every file when ``header``."""
     (df.write.mode(mode).option("header", header).option("escape", '"')
      .option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path))
@@ -42,15 +43,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
             .csv(path))
 
 
-def write_single_file(df: DataFrame, path: str, header: bool = True) -> None:
+def write_single_file(df: DataFrame, path: str, header: bool = True,
+                      mode: str = "errorifexists") -> None:
     """Deliver a small result as one CSV file (all rows, one writer task).
 
     Only for results whose size is known to be small, such as a report; large
     tables should keep one file per partition.
     """
-    write_csv(df.coalesce(1), path, header=header)
+    write_csv(df.coalesce(1), path, header=header, mode=mode)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save an intermediate table as Parquet."""
     df.write.mode(mode).parquet(path)

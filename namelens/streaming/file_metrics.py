@@ -1,13 +1,12 @@
 """The metrics table kept current from streams of extractor and fix-counter lines.
 
-Each micro-batch is stored as it arrived (one folder per batch id, so a
-replayed batch overwrites itself instead of adding lines twice).  The files
-it touches -- (run, basename) of its lines -- are then recomputed from all
-stored lines and their rows replaced in a result table keyed by
-(run, filename).  A late line therefore changes its file's metrics as if it
-had come first, and the final table equals the batch job over the same lines.
-The line store is partitioned by run, so recomputation reads only the runs a
-batch touched.
+Each micro-batch is stored as it arrived, once per batch id (a replayed batch
+adds no line twice).  The files it touches -- (run, basename) of its lines --
+are then recomputed from all stored lines and their rows replaced in a result
+table keyed by (run, filename).  A late line therefore changes its file's
+metrics as if it had come first, and the final table equals the batch job over
+the same lines.  Recomputation semi-joins the stored lines to the touched
+files, so only their lines reach the metric aggregations.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ from pyspark.sql import functions as F
 from namelens.operators import metrics as M
 from namelens.sources import records as R
 from namelens.sources import tables
-from namelens.session import work_dir
-from namelens.sources.keyed_table import KeyedTable
+from namelens.session import reused, work_dir
+from namelens.sources.keyed_table import BatchStore, KeyedTable
 from namelens.streaming.common import run_available, table_stream
 
 KEY = ["run", "filename"]
+LINES = tables.EXTRACT_RECORDS
 
 
 def line_stream(extract: DataFrame, fix_counts: DataFrame) -> DataFrame:
@@ -48,19 +48,20 @@ def file_metrics_stream(spark: SparkSession, tables_dir: str, root: str | None =
                            extract_source)
     fixes = table_stream(spark, tables_dir, "fix_count_records", tables.FIX_COUNT_RECORDS,
                          fix_counts_source)
-    store = f"{base}/lines"
+    store = BatchStore(spark, f"{base}/lines")
     result = KeyedTable(spark, f"{base}/result", KEY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("run").parquet(f"{store}/batch={batch_id}")
-        touched = batch.select("run", F.split("line", ":", -1)[0].alias("filename")).distinct()
-        stored = spark.read.parquet(store).select("run", "output", "line")
-        relevant = (stored.withColumn("filename", F.split("line", ":", -1)[0])
-                    .join(touched, KEY, "left_semi").drop("filename"))
-        result.replace_keys(touched, metrics_of_lines(relevant), f"batch-{batch_id}")
+        with reused(batch) as lines:
+            store.add(lines, f"batch-{batch_id}")
+            touched = lines.select("run", F.split("line", ":", -1)[0].alias("filename")).distinct()
+            stored = store.read(LINES)
+            relevant = (stored.withColumn("filename", F.split("line", ":", -1)[0])
+                        .join(touched, KEY, "left_semi").drop("filename"))
+            result.replace_keys(touched, metrics_of_lines(relevant), f"batch-{batch_id}")
 
     writer = line_stream(extract, fixes).writeStream.outputMode("append").foreachBatch(absorb)
     run_available(writer, f"{base}/checkpoint")
     if result.version() == 0:
-        return metrics_of_lines(spark.createDataFrame([], "run string, output string, line string"))
+        return metrics_of_lines(spark.createDataFrame([], LINES))
     return result.read().select(*M.FILE_METRICS_COLUMNS)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from namelens.functions.fixes import is_fix
 from namelens.functions.gitpath import unquote_path
 from namelens.operators.history import java_files
-from namelens.session import work_dir
+from namelens.session import reused, work_dir
 from namelens.sources import tables
-from namelens.sources.keyed_table import KeyedTable
+from namelens.sources.keyed_table import KeyedTable, read_if_present
 from namelens.streaming.common import run_available, table_stream, use_rocksdb_state
 
 KEY = ["repo", "path"]
@@ -45,17 +45,16 @@ def fix_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = N
     counts = KeyedTable(spark, f"{base}/counts", KEY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        try:
-            seen = spark.read.parquet(pairs_path)
-            new = new.join(seen, ["repo", "path", "commit_id"], "left_anti")
-        except Exception:
-            pass
-        new.write.mode("append").parquet(pairs_path)
-        touched = batch.select(*KEY).distinct()
-        recount = (spark.read.parquet(pairs_path).join(touched, KEY, "left_semi")
-                   .groupBy(*KEY).agg(F.count("*").alias("fix_count")))
-        counts.replace_keys(touched, recount, f"batch-{batch_id}")
+        with reused(batch) as pairs:
+            new = pairs.distinct()
+            seen = read_if_present(spark, pairs_path)
+            if seen is not None:
+                new = new.join(seen, ["repo", "path", "commit_id"], "left_anti")
+            new.write.mode("append").parquet(pairs_path)
+            touched = pairs.select(*KEY).distinct()
+            recount = (spark.read.parquet(pairs_path).join(touched, KEY, "left_semi")
+                       .groupBy(*KEY).agg(F.count("*").alias("fix_count")))
+            counts.replace_keys(touched, recount, f"batch-{batch_id}")
 
     writer = fix_pairs_stream(commits, changes, files).writeStream.outputMode("append").foreachBatch(absorb)
     run_available(writer, f"{base}/checkpoint")

@@ -106,3 +106,40 @@ def test_file_metrics_stream_equals_batch(spark, sf0001, scratch):
     got = fm_stream.file_metrics_stream(spark, sf0001, root=root, extract_source=e_src,
                                         fix_counts_source=f_src)
     assert bag(got.collect()) == bag(records_jobs.file_metrics(spark, sf0001).collect())
+
+
+def test_keyed_table_versions_are_write_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from namelens.sources.keyed_table import KeyedTable, read_if_present
+    root = os.path.join(scratch, "counts")
+    assert read_if_present(spark, root) is None
+    table = KeyedTable(spark, root, ["k"])
+    assert table.load(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), "first")
+    # A folder left by an attempt that crashed before logging stays untouched.
+    leftover = os.path.join(root, "v000002-crashed")
+    spark.createDataFrame([("z", 9)], "k string, n long").write.parquet(leftover)
+
+    def add(current, updates):
+        joined = updates.alias("u").join(current.alias("c"), ["k"], "left")
+        return joined.select("k", (F.coalesce(F.col("c.n"), F.lit(0)) + F.col("u.n")).alias("n"))
+
+    updates = spark.createDataFrame([("b", 10), ("c", 5)], "k string, n long")
+    assert table.merge(updates, "second", add)
+    assert not table.merge(updates, "second", add)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 12), ("c", 5)]
+    assert table.version() == 2
+    assert os.path.isdir(leftover)
+    assert len([f for f in os.listdir(root) if f.startswith("v")]) == 3
+
+
+def test_batch_store_adds_each_batch_once(spark, scratch):
+    from namelens.sources.keyed_table import BatchStore
+    schema = "run string, output string, line string"
+    store = BatchStore(spark, os.path.join(scratch, "lines"))
+    assert store.read(spark.createDataFrame([], schema).schema).count() == 0
+    lines = spark.createDataFrame([("r", "all_ids", "A.java:x"), ("r", "all_ids", "A.java:x")], schema)
+    assert store.add(lines, "batch-0")
+    assert not store.add(lines, "batch-0")
+    assert store.add(lines.limit(1), "batch-1")
+    assert store.read(lines.schema).count() == 3
