@@ -594,3 +594,25 @@ fit AS (SELECT CASE WHEN var_samp(x) > 0 THEN regr_slope(y, x) END AS b,
 SELECT '{model}' AS model, 'intercept' AS term, ybar - coalesce(b, 0) * xbar AS estimate FROM fit
 UNION ALL
 SELECT '{model}', '{x}', b FROM fit"""
+
+
+def correlations_by_group_sql(metrics_sql: str, group: str = "run",
+                              y_columns: Sequence[str] = PREDICTORS, x: str = RESPONSE) -> str:
+    """Per group, Pearson and Spearman r of ``x`` with each of ``y_columns``."""
+    columns = (x, *y_columns)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    values = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns)
+    ranks = ", ".join(
+        f"rank() OVER (PARTITION BY {group} ORDER BY {c})"
+        f" + (count(*) OVER (PARTITION BY {group}, {c}) - 1) / 2.0 AS {c}" for c in columns)
+
+    def r(y: str) -> str:
+        return (f"CASE WHEN count(*) >= 2 AND var_samp({x}) > 0 AND var_samp({y}) > 0 THEN "
+                f"greatest(-1.0, least(1.0, covar_samp({x}, {y}) / sqrt(var_samp({x}) * var_samp({y})))) END")
+
+    selects = [f"SELECT {group}, '{method}' AS method, '{y}' AS y, count(*) AS n, {r(y)} AS r "
+               f"FROM {source} GROUP BY {group}"
+               for method, source in (("pearson", "v"), ("spearman", "rk")) for y in y_columns]
+    return (f"WITH fm AS ({metrics_sql}),\n"
+            f"v AS (SELECT {group}, {values} FROM fm WHERE {complete}),\n"
+            f"rk AS (SELECT {group}, {ranks} FROM v)\n" + "\nUNION ALL\n".join(selects))

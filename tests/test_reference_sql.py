@@ -52,6 +52,7 @@ CASES = [
     (stats_jobs.metric_midranks, S.midranks_sql(M.FILE_METRICS_SQL)),
     (stats_jobs.corr_spearman, S.spearman_sql(M.FILE_METRICS_SQL)),
     (stats_jobs.ols_simple, S.simple_line_sql(M.FILE_METRICS_SQL)),
+    (stats_jobs.correlations_per_run, S.correlations_by_group_sql(M.FILE_METRICS_SQL)),
     (records_jobs.scan_method_ids, R.METHOD_ID_RECORDS_SQL),
     (records_jobs.scan_method_calls, R.METHOD_CALL_RECORDS_SQL),
     (records_jobs.scan_bug_counts, R.BUG_COUNT_RECORDS_SQL),
