@@ -22,6 +22,9 @@ joining them to the bug records costs a shuffle of the bug side only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +110,18 @@ def file_metrics(bug_counts: DataFrame, method_ids: DataFrame, method_calls: Dat
     return out.select(*key, "bug_fixes", "file_size", *METRIC_COLUMNS)
 
 
+def pool_runs(frames: Mapping[str, DataFrame], column: str = "run") -> DataFrame:
+    """One table from the tables of several projects: the bag union by column
+    name, each row tagged with its project's name in ``column`` (replacing a
+    column of that name).  Statistics over the result pool all projects."""
+    tagged = [df.withColumn(column, F.lit(name)) for name, df in frames.items()]
+    if not tagged:
+        raise ValueError("pool_runs needs at least one table")
+    first = tagged[0].columns
+    pooled = reduce(lambda a, b: a.unionByName(b), tagged)
+    return pooled.select(column, *[c for c in first if c != column])
+
+
 def simple_avg_len(identifiers: DataFrame, key=KEY) -> DataFrame:
     """Mean code-point length of the second field of ``all_ids`` lines."""
     return identifiers.groupBy(*key).agg(F.avg(name_length("name")).alias("avg_len"))

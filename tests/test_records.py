@@ -109,3 +109,13 @@ def test_distinct_records_idempotent(spark):
     once = R.distinct_records(ext)
     assert once.count() == 3
     assert bag(R.distinct_records(once).collect()) == bag(once.collect())
+
+
+def test_pool_runs_tags_and_keeps_every_row(spark):
+    from namelens.operators.metrics import pool_runs
+    a = spark.createDataFrame([("x", "A.java", 1), ("x", "A.java", 1)], "run string, filename string, n long")
+    b = spark.createDataFrame([("B.java", 2)], "filename string, n long")
+    pooled = pool_runs({"jsoup": a, "junit": b})
+    assert pooled.columns == ["run", "filename", "n"]
+    assert sorted(tuple(r) for r in pooled.collect()) == [
+        ("jsoup", "A.java", 1), ("jsoup", "A.java", 1), ("junit", "B.java", 2)]
