@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from namelens.session import reused
+from namelens.session import cut_lineage, reused
 
 RESPONSE = "bug_fixes"
 NUMERIC_COLUMNS = ("bug_fixes", "file_size", "id_avg", "id_unique", "method_avg",
@@ -175,8 +175,14 @@ def midranks(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, group: Seq
 
 def ranked_rows(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
                 group: Sequence[str] = ()) -> DataFrame:
-    """Rows with every column replaced by its midrank (within ``group``)."""
-    with_id = df.withColumn("_row", F.monotonically_increasing_id())
+    """Rows with every column replaced by its midrank (within ``group``).
+
+    Each row is tagged with an id so that its ranks can be gathered again.  The
+    tagged rows are written to the shared checkpoint folder when the session
+    names one, so a recomputation after a lost executor cannot give a row a
+    different id.
+    """
+    with_id = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     long = _long_values(with_id, columns, group, extra=["_row"])
     ranks = midranks(df, columns, group)
     joined = long.join(ranks, [*group, "metric", "value"], "inner")
