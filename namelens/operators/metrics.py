@@ -152,22 +152,18 @@ WITH ids AS (
          split_part(line, ':', 3) AS identifier
   FROM extract_records
   WHERE output = 'method_ids' AND len(string_split(line, ':')) = 3
-    AND split_part(line, ':', 1) <> '' AND split_part(line, ':', 2) <> ''
-    AND split_part(line, ':', 3) <> ''
 ), calls AS (
   SELECT run, split_part(line, ':', 1) AS filename, split_part(line, ':', 2) AS method,
          split_part(line, ':', 3) AS callee
   FROM extract_records
   WHERE output = 'method_map' AND len(string_split(line, ':')) = 3
-    AND split_part(line, ':', 1) <> '' AND split_part(line, ':', 2) <> ''
-    AND split_part(line, ':', 3) <> ''
 ), bugs AS (
   SELECT run, split_part(line, ':', 1) AS filename,
          CAST(split_part(line, ':', 2) AS BIGINT) AS bug_fixes,
          CAST(split_part(line, ':', 3) AS BIGINT) AS file_size
   FROM fix_count_records
   WHERE NOT regexp_matches(line, 'Already up-to-date.')
-    AND len(string_split(line, ':')) = 3 AND split_part(line, ':', 1) <> ''
+    AND len(string_split(line, ':')) = 3
     AND regexp_full_match(split_part(line, ':', 2), '[0-9]+')
     AND regexp_full_match(split_part(line, ':', 3), '[0-9]+')
 )"""

@@ -62,8 +62,8 @@ def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, tables_dir: str):
     extract = _extract(spark, tables_dir)
-    return (R.bug_count_records(_fix_counts(spark, tables_dir)),
-            R.method_id_records(extract), R.method_call_records(extract))
+    return (R.bug_fields(_fix_counts(spark, tables_dir)),
+            R.method_id_fields(extract), R.method_call_fields(extract))
 
 
 def file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,28 +82,36 @@ def file_metrics_by_identifier(spark: SparkSession, tables_dir: str) -> DataFram
     return M.file_metrics(*_inputs(spark, tables_dir), name_field="identifier")
 
 
+def _id_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.method_id_fields(_extract(spark, tables_dir))
+
+
+def _call_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.method_call_fields(_extract(spark, tables_dir))
+
+
 def id_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.id_avg(scan_method_ids(spark, tables_dir))
+    return M.id_avg(_id_fields(spark, tables_dir))
 
 
 def id_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.id_unique(scan_method_ids(spark, tables_dir))
+    return M.id_unique(_id_fields(spark, tables_dir))
 
 
 def method_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.method_avg(scan_method_calls(spark, tables_dir))
+    return M.method_avg(_call_fields(spark, tables_dir))
 
 
 def method_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.method_unique(scan_method_calls(spark, tables_dir))
+    return M.method_unique(_call_fields(spark, tables_dir))
 
 
 def token_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.token_avg(scan_method_ids(spark, tables_dir))
+    return M.token_avg(_id_fields(spark, tables_dir))
 
 
 def token_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.token_unique(scan_method_ids(spark, tables_dir))
+    return M.token_unique(_id_fields(spark, tables_dir))
 
 
 def simple_avg_len(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,17 +137,17 @@ def name_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, tables_dir: str):
     extract = _extract(spark, tables_dir)
-    return R.method_id_records(extract), R.method_call_records(extract)
+    return R.method_id_fields(extract), R.method_call_fields(extract)
 
 
 def callee_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and callee: calls, files and distinct calling methods."""
-    return V.callee_frequency(scan_method_calls(spark, tables_dir))
+    return V.callee_frequency(_call_fields(spark, tables_dir))
 
 
 def caller_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calling method: call edges and distinct callees."""
-    return V.caller_fan_out(scan_method_calls(spark, tables_dir))
+    return V.caller_fan_out(_call_fields(spark, tables_dir))
 
 
 def token_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,20 @@ def record_names(extract: DataFrame) -> DataFrame:
     return three.select("run", F.explode(F.array(F.get(parts, 1), F.get(parts, 2))).alias("name"))
 
 
+def method_id_fields(extract: DataFrame) -> DataFrame:
+    """``method_ids`` lines of exactly three fields as (run, filename, method,
+    identifier), empty fields kept: the records the metrics count."""
+    return (_three_fields(extract, "method_ids", _METHOD_IDS).where(F.col("_n") == 3)
+            .select("run", *_METHOD_IDS))
+
+
+def method_call_fields(extract: DataFrame) -> DataFrame:
+    """``method_map`` lines of exactly three fields as (run, filename, method,
+    callee), empty fields kept."""
+    return (_three_fields(extract, "method_map", _METHOD_MAP).where(F.col("_n") == 3)
+            .select("run", *_METHOD_MAP))
+
+
 def is_noise(line: Column | str, pattern: str = NOISE_PATTERN) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return c.rlike(pattern)
@@ -143,6 +157,15 @@ def bug_count_records(fix_counts: DataFrame, pattern: str = NOISE_PATTERN) -> Da
             .select("run", "filename", "bug_fixes", "file_size"))
 
 
+def bug_fields(fix_counts: DataFrame, pattern: str = NOISE_PATTERN) -> DataFrame:
+    """Bug lines of exactly three fields whose last two are decimal integers,
+    as (run, filename, bug_fixes, file_size), noise removed: the bug records
+    the metrics table joins (an empty filename is kept)."""
+    ok = (F.col("_n") == 3) & F.col("bug_fixes").isNotNull() & F.col("file_size").isNotNull()
+    return (_bug_parts(fix_counts, pattern).where(ok)
+            .select("run", "filename", "bug_fixes", "file_size"))
+
+
 def bug_count_rejects(fix_counts: DataFrame, pattern: str = NOISE_PATTERN) -> DataFrame:
     """Lines that are neither noise nor valid bug records, with a reason."""
     return (

@@ -35,8 +35,8 @@ def line_stream(extract: DataFrame, fix_counts: DataFrame) -> DataFrame:
 def metrics_of_lines(lines: DataFrame) -> DataFrame:
     extract = lines.where(F.col("output") != "bugs")
     bugs = lines.where(F.col("output") == "bugs").select("run", "line")
-    return M.file_metrics(R.bug_count_records(bugs), R.method_id_records(extract),
-                          R.method_call_records(extract))
+    return M.file_metrics(R.bug_fields(bugs), R.method_id_fields(extract),
+                          R.method_call_fields(extract))
 
 
 def file_metrics_stream(spark: SparkSession, tables_dir: str, root: str | None = None,

@@ -66,8 +66,8 @@ def join_shape_inputs(spark):
 
 
 def metrics_of(fix, ext, **kw):
-    return M.file_metrics(R.bug_count_records(fix), R.method_id_records(ext),
-                          R.method_call_records(ext), **kw)
+    return M.file_metrics(R.bug_fields(fix), R.method_id_fields(ext),
+                          R.method_call_fields(ext), **kw)
 
 
 def test_file_metrics_join_shape(spark):

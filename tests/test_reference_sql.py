@@ -98,3 +98,35 @@ def test_weekly_windows_batch_matches_sql(spark, data_root):
                   for r in fix_windows.weekly_counts(tables.commits(spark, folder)).collect())
     expected = Counter(tuple(norm(x) for x in r) for r in duck(H.WEEKLY_FIX_RATIO_SQL, folder))
     assert got == expected
+
+
+def test_empty_fields_count_as_records(spark, scratch):
+    """Three-field lines with empty fields are records for the metric and
+    vocabulary jobs (only the scans reject them); made-up lines."""
+    from namelens.sources import tables
+    extract = [("r", "method_ids", "A.java::x"), ("r", "method_ids", "A.java:getName:"),
+               ("r", "method_ids", "A.java:getName:y"), ("r", "method_ids", ":m:z"),
+               ("r", "method_map", "A.java::go"), ("r", "method_map", "A.java:run:"),
+               ("r", "method_map", ":m:go"), ("r", "all_ids", "A.java:x"), ("r", "method_ids", "")]
+    fixes = [("r", "Already up-to-date."), ("r", "A.java:2:10"), ("r", ":1:5"), ("r", "A.java:x:1")]
+    data = {"extract_records": extract, "fix_count_records": fixes, "source_snapshots": [],
+            "commits": [], "commit_changes": []}
+    for name, rows in data.items():
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    for job, sql in [(records_jobs.file_metrics, M.FILE_METRICS_SQL),
+                     (records_jobs.file_metrics_left, M.FILE_METRICS_LEFT_SQL),
+                     (records_jobs.id_avg, M.ID_AVG_SQL), (records_jobs.token_unique, M.TOKEN_UNIQUE_SQL),
+                     (records_jobs.callee_frequency, V.CALLEE_FREQUENCY_SQL),
+                     (records_jobs.caller_fan_out, V.CALLER_FAN_OUT_SQL),
+                     (records_jobs.token_vocabulary, V.TOKEN_VOCABULARY_SQL),
+                     (records_jobs.name_length_histogram, V.NAME_LENGTH_HISTOGRAM_SQL),
+                     (records_jobs.approx_token_unique, V.APPROX_TOKEN_UNIQUE_SQL),
+                     (records_jobs.name_tokens, M.NAME_TOKENS_SQL),
+                     (records_jobs.scan_method_ids, R.METHOD_ID_RECORDS_SQL),
+                     (records_jobs.scan_bug_counts, R.BUG_COUNT_RECORDS_SQL)]:
+        got = Counter(tuple(norm(x) for x in r) for r in job(spark, scratch).collect())
+        expected = Counter(tuple(norm(x) for x in r) for r in duck(sql, scratch))
+        assert got == expected, job.__name__
+    metrics = records_jobs.file_metrics(spark, scratch).collect()
+    assert sorted((r.filename, r.id_unique, r.method_unique) for r in metrics) == [("", 1, 1), ("A.java", 3, 2)]
+    assert len(records_jobs.scan_method_ids(spark, scratch).collect()) == 1

@@ -25,8 +25,8 @@ def test_repository_metrics_equals_record_route(spark, sf001):
     extract = X.name_records(pruned)
     fix_lines = (H.bug_count_lines(H.fix_counts_per_file(snap, commits, changes))
                  .withColumnRenamed("repo", "run"))
-    via_records = M.file_metrics(R.bug_count_records(fix_lines), R.method_id_records(extract),
-                                 R.method_call_records(extract))
+    via_records = M.file_metrics(R.bug_fields(fix_lines), R.method_id_fields(extract),
+                                 R.method_call_fields(extract))
     direct = repository.repository_metrics_frames(snap, commits, changes)
     columns = M.FILE_METRICS_COLUMNS
     got = rows_of(direct, columns)
