@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from namelens.operators import history as H
 from namelens.session import work_dir
-from namelens.sources import tables
-from namelens.sources.keyed_table import KeyedTable
+from namelens.sources import sinks, tables
+from namelens.sources.keyed_table import CurrentRecords, KeyedTable
 
 
 def _history(spark: SparkSession, tables_dir: str):
@@ -23,9 +23,12 @@ def scan_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.java_files(tables.source_snapshots(spark, tables_dir))
 
 
-def scan_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct commit with its distinct unquoted changed paths."""
-    return H.commit_log(tables.commits(spark, tables_dir), tables.commit_changes(spark, tables_dir))
+def scan_commit_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One row per distinct commit with its distinct unquoted changed paths;
+    change rows of commits missing from the log go to ``quarantine`` when given."""
+    commits, changes = tables.commits(spark, tables_dir), tables.commit_changes(spark, tables_dir)
+    sinks.quarantine(H.orphan_changes(commits, changes), quarantine)
+    return H.commit_log(commits, changes)
 
 
 def filter_fix_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +50,20 @@ def fix_commit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.fix_commit_paths(*_history(spark, tables_dir))
 
 
-def fix_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.fix_counts_per_file(*_history(spark, tables_dir))
+def fix_counts_per_file(spark: SparkSession, tables_dir: str,
+                        records_root: str | None = None) -> DataFrame:
+    """Every Java file with its fix-commit count, 0 when none.
+
+    With ``records_root`` the counts are also published there as the fix
+    counter's 'filename:fix_count:size_bytes' records, one folder per
+    repository; the new publication replaces the earlier one as the current
+    output (see ``CurrentRecords``).
+    """
+    counts = H.fix_counts_per_file(*_history(spark, tables_dir))
+    if records_root:
+        CurrentRecords(spark, records_root).publish(
+            H.bug_count_lines(counts).withColumnRenamed("repo", "run"))
+    return counts
 
 
 def fixes_on_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,19 +25,30 @@ def _fix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.fix_count_records(spark, tables_dir)
 
 
-def scan_method_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declaration records (run, filename, method, identifier)."""
-    return R.method_id_records(_extract(spark, tables_dir))
+def scan_method_ids(spark: SparkSession, tables_dir: str,
+                    quarantine: str | None = None) -> DataFrame:
+    """Declaration records (run, filename, method, identifier); rejected lines
+    go, with run and reason, to the ``quarantine`` folder when one is given."""
+    extract = _extract(spark, tables_dir)
+    sinks.quarantine(R.method_id_rejects(extract), quarantine)
+    return R.method_id_records(extract)
 
 
-def scan_method_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Call records (run, filename, method, callee)."""
-    return R.method_call_records(_extract(spark, tables_dir))
+def scan_method_calls(spark: SparkSession, tables_dir: str,
+                      quarantine: str | None = None) -> DataFrame:
+    """Call records (run, filename, method, callee); rejected lines as above."""
+    extract = _extract(spark, tables_dir)
+    sinks.quarantine(R.method_call_rejects(extract), quarantine)
+    return R.method_call_records(extract)
 
 
-def scan_bug_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bug records (run, filename, bug_fixes, file_size), noise removed."""
-    return R.bug_count_records(_fix_counts(spark, tables_dir))
+def scan_bug_counts(spark: SparkSession, tables_dir: str,
+                    quarantine: str | None = None) -> DataFrame:
+    """Bug records (run, filename, bug_fixes, file_size), noise removed; lines
+    that are neither noise nor records go to ``quarantine`` when given."""
+    fix_counts = _fix_counts(spark, tables_dir)
+    sinks.quarantine(R.bug_count_rejects(fix_counts), quarantine)
+    return R.bug_count_records(fix_counts)
 
 
 def scan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +56,13 @@ def scan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.identifier_lines(_extract(spark, tables_dir))
 
 
-def repair_fused_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One (run, filename, pos, name) row per declared name of ``all_ids``."""
-    return R.repair_fused_records(_extract(spark, tables_dir))
+def repair_fused_records(spark: SparkSession, tables_dir: str,
+                         quarantine: str | None = None) -> DataFrame:
+    """One (run, filename, pos, name) row per declared name of ``all_ids``;
+    lines that cannot be split go to ``quarantine`` when given."""
+    extract = _extract(spark, tables_dir)
+    sinks.quarantine(R.repair_fused_rejects(extract), quarantine)
+    return R.repair_fused_records(extract)
 
 
 def filter_noise_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +81,17 @@ def _inputs(spark: SparkSession, tables_dir: str):
             R.method_id_fields(extract), R.method_call_fields(extract))
 
 
-def file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each bug record joined to the six naming metrics of its file."""
-    return M.file_metrics(*_inputs(spark, tables_dir))
+def file_metrics(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Each bug record joined to the six naming metrics of its file.
+
+    With ``csv_path`` the result is also written there as comma-separated
+    text in column order, a header in every file and one file per partition,
+    so no row is lost.
+    """
+    out = M.file_metrics(*_inputs(spark, tables_dir))
+    if csv_path:
+        sinks.write_csv(out, csv_path, header=True)
+    return out
 
 
 def file_metrics_left(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +198,7 @@ def metrics_csv_export(spark: SparkSession, tables_dir: str, path: str | None =
     file, then read it back with explicit types: the same bag of rows."""
     from pyspark.sql import types as T
     out = path or work_dir(spark, "metrics-csv")
-    metrics = file_metrics(spark, tables_dir)
-    sinks.write_csv(metrics, out, header=True)
+    file_metrics(spark, tables_dir, csv_path=out)
     schema = T.StructType([
         T.StructField("run", T.StringType()), T.StructField("filename", T.StringType()),
         T.StructField("bug_fixes", T.LongType()), T.StructField("file_size", T.LongType()),

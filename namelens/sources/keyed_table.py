@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
@@ -135,3 +136,40 @@ class BatchStore:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+class CurrentRecords:
+    """Text records under ``root`` whose latest publication is the current output.
+
+    Each publication is written to a fresh folder, partitioned by ``run``, and
+    logged once complete; readers see only the latest.  Earlier publications
+    are superseded, never deleted, so a failed write never loses the current
+    output.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _logged(self) -> list[tuple[int, str]]:
+        log = read_if_present(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
+        return [] if log is None else [(r.version, r.folder) for r in log.collect()]
+
+    def publish(self, lines: DataFrame) -> str:
+        """Write (run, line) rows as text, one folder per run; returns the folder."""
+        v = max((v for v, _ in self._logged()), default=0) + 1
+        folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
+        (lines.select("run", "line").write.mode("errorifexists").partitionBy("run")
+         .text(f"{self.root}/{folder}"))
+        (self.spark.createDataFrame([(folder, v, folder)], _LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
+        return folder
+
+    def current(self) -> DataFrame:
+        """(run, line) of the latest publication."""
+        logged = self._logged()
+        if not logged:
+            raise LookupError(f"nothing has been published under {self.root}")
+        _, folder = max(logged)
+        return (self.spark.read.text(f"{self.root}/{folder}")
+                .select("run", F.col("value").alias("line")))

@@ -56,3 +56,10 @@ def write_single_file(df: DataFrame, path: str, header: bool = True,
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save an intermediate table as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+def quarantine(rejects: DataFrame, path: str | None) -> None:
+    """Append rejected rows (with their reason) to the folder ``path``, when
+    one is given, so they can be inspected instead of silently dropped."""
+    if path:
+        rejects.write.mode("append").parquet(path)

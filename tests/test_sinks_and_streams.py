@@ -143,3 +143,51 @@ def test_batch_store_adds_each_batch_once(spark, scratch):
     assert not store.add(lines, "batch-0")
     assert store.add(lines.limit(1), "batch-1")
     assert store.read(lines.schema).count() == 3
+
+
+def test_file_metrics_csv_output_keeps_every_row(spark, sf001, scratch):
+    import glob
+
+    from namelens.operators import metrics as M
+    from namelens.plans import records_jobs
+    from namelens.sources import sinks
+    out = os.path.join(scratch, "metrics")
+    df = records_jobs.file_metrics(spark, sf001, csv_path=out)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert parts
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == ",".join(M.FILE_METRICS_COLUMNS)
+    back = sinks.read_csv(spark, out, df.schema)
+    assert bag(back.collect()) == bag(df.collect())
+
+
+def test_fix_count_records_published_as_current_output(spark, sf0001, scratch):
+    from namelens.plans import history_jobs
+    from namelens.sources import records as R
+    from namelens.sources.keyed_table import CurrentRecords
+    root = os.path.join(scratch, "bugs")
+    counts = history_jobs.fix_counts_per_file(spark, sf0001, records_root=root)
+    history_jobs.fix_counts_per_file(spark, sf0001, records_root=root)
+    current = CurrentRecords(spark, root).current()
+    expected = bag((r.repo, r.filename, r.fix_count, r.size_bytes) for r in counts.collect())
+    assert bag(R.bug_count_records(current).collect()) == expected
+    assert len([f for f in os.listdir(root) if f.startswith("v")]) == 2
+
+
+def test_scans_quarantine_rejected_lines(spark, sf001, scratch):
+    from namelens.plans import history_jobs, records_jobs
+    from namelens.sources import tables
+    extract = tables.extract_records(spark, sf001)
+    q = os.path.join(scratch, "ids-rejects")
+    kept = records_jobs.scan_method_ids(spark, sf001, quarantine=q).count()
+    rejects = spark.read.parquet(q)
+    assert rejects.columns == ["run", "line", "reason"]
+    assert rejects.where("reason IS NULL").count() == 0
+    assert kept + rejects.count() == extract.where("output = 'method_ids'").count()
+    q2 = os.path.join(scratch, "orphans")
+    history_jobs.scan_commit_log(spark, sf001, quarantine=q2)
+    commits = tables.commits(spark, sf001).select("repo", "commit_id")
+    orphans = spark.read.parquet(q2)
+    assert orphans.count() > 0
+    assert orphans.join(commits, ["repo", "commit_id"], "left_semi").count() == 0
