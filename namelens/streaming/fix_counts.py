@@ -3,9 +3,11 @@
 Fix commits and Java change rows meet in a stream-stream inner join on
 (repo, commit_id) whose state keeps both sides, so a commit counts once its
 commit row and a change row have both arrived, in either order and however
-late.  Each micro-batch appends only (repo, path, commit_id) pairs not seen
-before -- a replayed batch adds nothing -- and rewrites the counts of the
-files it touched in a table keyed by (repo, path).
+late.  The (repo, path, commit_id) pairs are then deduplicated in the stream's
+own state (RocksDB, on disk), so each micro-batch holds only pairs never seen
+before.  Their per-file counts are added to a table keyed by (repo, path) as an
+upsert logged by batch id: a replayed batch adds nothing, and no batch reads
+the history already absorbed.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from namelens.functions.fixes import is_fix
 from namelens.functions.gitpath import unquote_path
 from namelens.operators.history import java_files
-from namelens.session import reused, work_dir
+from namelens.session import work_dir
 from namelens.sources import tables
-from namelens.sources.keyed_table import KeyedTable, read_if_present
+from namelens.sources.keyed_table import KeyedTable
 from namelens.streaming.common import run_available, table_stream, use_rocksdb_state
 
 KEY = ["repo", "path"]
@@ -32,6 +34,12 @@ def fix_pairs_stream(commits: DataFrame, changes: DataFrame, files: DataFrame) -
     return java_changes.join(fixes, ["repo", "commit_id"], "inner").select("repo", "path", "commit_id")
 
 
+def _add_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
+    joined = delta.alias("d").join(current.alias("c"), KEY, "left")
+    return joined.select(*KEY, (F.coalesce(F.col("c.fix_count"), F.lit(0))
+                                + F.col("d.fix_count")).alias("fix_count"))
+
+
 def fix_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                       commits_source: str | None = None, changes_source: str | None = None) -> DataFrame:
     """Run the stream over everything available and return (repo, path, fix_count)
@@ -41,22 +49,18 @@ def fix_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = N
     files = java_files(tables.source_snapshots(spark, tables_dir)).select(*KEY)
     commits = table_stream(spark, tables_dir, "commits", tables.COMMITS, commits_source)
     changes = table_stream(spark, tables_dir, "commit_changes", tables.COMMIT_CHANGES, changes_source)
-    pairs_path = f"{base}/pairs"
     counts = KeyedTable(spark, f"{base}/counts", KEY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with reused(batch) as pairs:
-            new = pairs.distinct()
-            seen = read_if_present(spark, pairs_path)
-            if seen is not None:
-                new = new.join(seen, ["repo", "path", "commit_id"], "left_anti")
-            new.write.mode("append").parquet(pairs_path)
-            touched = pairs.select(*KEY).distinct()
-            recount = (spark.read.parquet(pairs_path).join(touched, KEY, "left_semi")
-                       .groupBy(*KEY).agg(F.count("*").alias("fix_count")))
-            counts.replace_keys(touched, recount, f"batch-{batch_id}")
+        delta = batch.groupBy(*KEY).agg(F.count("*").alias("fix_count"))
+        tag = f"batch-{batch_id}"
+        if counts.version() == 0:
+            counts.load(delta, tag)
+        else:
+            counts.merge(delta, tag, _add_counts)
 
-    writer = fix_pairs_stream(commits, changes, files).writeStream.outputMode("append").foreachBatch(absorb)
+    new_pairs = fix_pairs_stream(commits, changes, files).dropDuplicates(["repo", "path", "commit_id"])
+    writer = new_pairs.writeStream.outputMode("append").foreachBatch(absorb)
     run_available(writer, f"{base}/checkpoint")
     current = counts.read() if counts.version() else None
     if current is None:
