@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelens.operators import history as H
-from namelens.session import work_dir
+from namelens.session import reused, work_dir
 from namelens.sources import sinks, tables
 from namelens.sources.keyed_table import CurrentRecords, KeyedTable
 
@@ -116,14 +116,16 @@ def fix_counts_upsert(spark: SparkSession, tables_dir: str, root: str | None = N
     table = KeyedTable(spark, root or work_dir(spark, "fix-counts"), ["repo", "path"])
     files = H.java_files(snapshots).select("repo", "path")
     early = F.col("committed_at") < F.lit(split)
-
-    def batch_counts(cond):
-        return H.fix_counts_per_path(H.fix_changes(commits.where(cond), changes))
-
-    first = (files.join(batch_counts(early), ["repo", "path"], "left")
-             .select("repo", "path", F.coalesce("fix_count", F.lit(0)).cast("long").alias("fix_count"),
-                     "last_fix_at"))
-    table.load(first, "before-" + split.isoformat())
-    second = batch_counts(~early).join(files, ["repo", "path"], "left_semi")
-    table.merge(second, "from-" + split.isoformat(), _combine_counts)
+    # The fix-change rows are computed once and split by commit time; a lost
+    # cached block is recomputed from the lineage.
+    with reused(H.fix_changes(commits, changes)) as fix_rows:
+        first_counts = H.fix_counts_per_path(fix_rows.where(early))
+        first = (files.join(first_counts, ["repo", "path"], "left")
+                 .select("repo", "path",
+                         F.coalesce("fix_count", F.lit(0)).cast("long").alias("fix_count"),
+                         "last_fix_at"))
+        table.load(first, "before-" + split.isoformat())
+        second = (H.fix_counts_per_path(fix_rows.where(~early))
+                  .join(files, ["repo", "path"], "left_semi"))
+        table.merge(second, "from-" + split.isoformat(), _combine_counts)
     return table.read().select("repo", "path", "fix_count", "last_fix_at")
