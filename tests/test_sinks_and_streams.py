@@ -191,3 +191,16 @@ def test_scans_quarantine_rejected_lines(spark, sf001, scratch):
     orphans = spark.read.parquet(q2)
     assert orphans.count() > 0
     assert orphans.join(commits, ["repo", "commit_id"], "left_semi").count() == 0
+
+
+def test_name_records_published_per_output(spark, sf0001, scratch):
+    from namelens.plans import extraction_jobs
+    from namelens.sources.keyed_table import CurrentRecords
+    root = os.path.join(scratch, "names")
+    records = extraction_jobs.extract_name_records(spark, sf0001, records_root=root)
+    expected = bag(records.collect())
+    got = bag((r.run, output, r.line)
+              for output in extraction_jobs.EXTRACTOR_OUTPUTS
+              for r in CurrentRecords(spark, os.path.join(root, output)).current().collect())
+    assert got == expected
+    assert sum(expected.values()) > 0
