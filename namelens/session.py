@@ -7,6 +7,8 @@ several downstream branches, using the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,10 +58,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own tables, under the shared checkpoint folder
-    when the session names one, else under the SQL warehouse folder."""
-    import uuid
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """A fresh folder for a job's own tables, on storage that all executors share.
+
+    It lies under the session's checkpoint folder.  A session without one gets a folder
+    in the user's home on the cluster's default file system; only a local session, whose
+    executors run on this machine, uses the SQL warehouse folder.
+    """
+    base = checkpoint_dir(spark)
+    if base is None and spark.sparkContext.master.split("[")[0] == "local":
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    if base is None:
+        jvm = spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() == "file":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = files.getHomeDirectory().toString()
     return f"{base.rstrip('/')}/namelens-{name}-{uuid.uuid4().hex[:12]}"
 
 
