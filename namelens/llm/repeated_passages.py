@@ -56,7 +56,7 @@ def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[:-step], least[step:])
             width += step
         own = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        anchors.append(least[own])
+        anchors.append(mixed(least[own]))  # the smallest hashes are all small: spread them again
         starts.append(own + begin)
         counts.append(np.diff(own, append=len(least)))
     if not anchors:
