@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,7 +219,8 @@ def repeated_spans(rows: DataFrame, bitmap: np.ndarray, bin_bits: int) -> DataFr
             done = list(_spans(np.repeat(settled["row"], counts), np.repeat(settled["start"], counts) + _upto(counts)))
             going = np.flatnonzero(~later)
             going = going[np.argsort(entries["anchor"][going], kind="stable")]
-            parts = [(b, entries[going[s]].tobytes(), b"".join([texts[i] for i in going[s]]))
+            pack = zstandard.ZstdCompressor(level=1).compress
+            parts = [(b, pack(entries[going[s]].tobytes()), pack(b"".join([texts[i] for i in going[s]])))
                      for b, s in by_bin(entries["anchor"][going], bin_bits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, *_ in parts] + [row % (1 << bin_bits) for row, _ in done], pa.int32()),
@@ -232,8 +234,9 @@ def repeated_spans(rows: DataFrame, bitmap: np.ndarray, bin_bits: int) -> DataFr
             found = [(c["row"], c["texts"]) for c in contents if c["entries"] is None]
             sent_here = [c for c in contents if c["entries"] is not None]
             if sent_here:
-                entries = np.concatenate([np.frombuffer(c["entries"], _ENTRY) for c in sent_here])
-                joined = b"".join([c["texts"] for c in sent_here])
+                unpack = zstandard.ZstdDecompressor().decompress
+                entries = np.concatenate([np.frombuffer(unpack(c["entries"]), _ENTRY) for c in sent_here])
+                joined = b"".join([unpack(c["texts"]) for c in sent_here])
                 ends = np.cumsum(entries["count"].astype(np.int64) + LENGTH - 1).tolist()
                 texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
                 runs, offsets = covered_strings(entries, texts)
