@@ -983,7 +983,7 @@ def scan_batches(batches):
             try:
                 nodes = scan_java(content or "")
             except (JavaSyntaxError, RecursionError) as exc:
-                nodes = [("error", str(exc)[:200] or type(exc).__name__, None, None, None, None, None)]
+                nodes = [("error", str(exc) or type(exc).__name__, None, None, None, None, None)]
             for kind, name, begin, end, body_begin, begin_line, end_line in nodes:
                 cols["repo"].append(repo)
                 cols["path"].append(path)

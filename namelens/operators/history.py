@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelens.functions.fixes import DEFAULT_RULES, is_fix, matches_rule
-from namelens.functions.gitpath import is_quoted, unquote_path
+from namelens.functions.gitpath import unquote_path
 from namelens.functions.names import basename
 
 COMMIT_KEY = ["repo", "commit_id"]
@@ -235,7 +235,7 @@ def commit_log_quality(commits: DataFrame, changes: DataFrame) -> DataFrame:
                    .groupBy("repo").agg(F.count("*").alias("_distinct_changes")))
     ch_stats = changes.groupBy("repo").agg(
         F.count("*").alias("change_rows"),
-        F.sum(is_quoted("path").cast("long")).alias("quoted_paths"))
+        F.sum(F.col("path").startswith('"').cast("long")).alias("quoted_paths"))
     late = before_parent(commits).groupBy("repo").agg(F.count("*").alias("before_parent"))
     repos = commits.select("repo").unionByName(changes.select("repo")).distinct()
     out = (repos.join(c_stats, "repo", "left").join(ch_stats, "repo", "left")

@@ -205,8 +205,8 @@ def p_value_expr(r: Column, n: Column) -> Column:
     x = F.lit(1.0) - r * r
     beta = F.reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
                      x, (n - 2).cast("double") / 2.0, F.lit(0.5)).cast("double")
-    return (F.when(r.isNull() | (n <= 2), F.lit(None).cast("double"))
-            .when(F.abs(r) >= 1.0, F.lit(0.0))
+    return (F.when(F.abs(r) >= 1.0, F.lit(0.0))
+            .when(r.isNull() | (n <= 2), F.lit(None).cast("double"))
             .otherwise(beta))
 
 

@@ -25,9 +25,9 @@ def scan_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_commit_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per distinct commit with its distinct unquoted changed paths;
-    change rows of commits missing from the log go to ``quarantine`` when given."""
+    change rows of commits missing from the log go to ``quarantine``."""
     commits, changes = tables.commits(spark, tables_dir), tables.commit_changes(spark, tables_dir)
-    sinks.quarantine(H.orphan_changes(commits, changes), quarantine)
+    sinks.quarantine(H.orphan_changes(commits, changes), quarantine or work_dir(spark, "orphan-changes"))
     return H.commit_log(commits, changes)
 
 
@@ -54,15 +54,14 @@ def fix_counts_per_file(spark: SparkSession, tables_dir: str,
                         records_root: str | None = None) -> DataFrame:
     """Every Java file with its fix-commit count, 0 when none.
 
-    With ``records_root`` the counts are also published there as the fix
-    counter's 'filename:fix_count:size_bytes' records, one folder per
+    The counts are also published under ``records_root``, by default a fresh
+    work folder, as the fix counter's 'filename:fix_count:size_bytes' records, one folder per
     repository; the new publication replaces the earlier one as the current
     output (see ``CurrentRecords``).
     """
     counts = H.fix_counts_per_file(*_history(spark, tables_dir))
-    if records_root:
-        CurrentRecords(spark, records_root).publish(
-            H.bug_count_lines(counts).withColumnRenamed("repo", "run"))
+    CurrentRecords(spark, records_root or work_dir(spark, "bug-records")).publish(
+        H.bug_count_lines(counts).withColumnRenamed("repo", "run"))
     return counts
 
 

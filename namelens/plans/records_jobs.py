@@ -28,9 +28,9 @@ def _fix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_method_ids(spark: SparkSession, tables_dir: str,
                     quarantine: str | None = None) -> DataFrame:
     """Declaration records (run, filename, method, identifier); rejected lines
-    go, with run and reason, to the ``quarantine`` folder when one is given."""
+    go, with run and reason, to the ``quarantine`` folder, by default a fresh work folder."""
     extract = _extract(spark, tables_dir)
-    sinks.quarantine(R.method_id_rejects(extract), quarantine)
+    sinks.quarantine(R.method_id_rejects(extract), quarantine or work_dir(spark, "method-id-rejects"))
     return R.method_id_records(extract)
 
 
@@ -38,16 +38,16 @@ def scan_method_calls(spark: SparkSession, tables_dir: str,
                       quarantine: str | None = None) -> DataFrame:
     """Call records (run, filename, method, callee); rejected lines as above."""
     extract = _extract(spark, tables_dir)
-    sinks.quarantine(R.method_call_rejects(extract), quarantine)
+    sinks.quarantine(R.method_call_rejects(extract), quarantine or work_dir(spark, "method-call-rejects"))
     return R.method_call_records(extract)
 
 
 def scan_bug_counts(spark: SparkSession, tables_dir: str,
                     quarantine: str | None = None) -> DataFrame:
     """Bug records (run, filename, bug_fixes, file_size), noise removed; lines
-    that are neither noise nor records go to ``quarantine`` when given."""
+    that are neither noise nor records go to ``quarantine``."""
     fix_counts = _fix_counts(spark, tables_dir)
-    sinks.quarantine(R.bug_count_rejects(fix_counts), quarantine)
+    sinks.quarantine(R.bug_count_rejects(fix_counts), quarantine or work_dir(spark, "bug-count-rejects"))
     return R.bug_count_records(fix_counts)
 
 
@@ -59,9 +59,9 @@ def scan_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_fused_records(spark: SparkSession, tables_dir: str,
                          quarantine: str | None = None) -> DataFrame:
     """One (run, filename, pos, name) row per declared name of ``all_ids``;
-    lines that cannot be split go to ``quarantine`` when given."""
+    lines that cannot be split go to ``quarantine``."""
     extract = _extract(spark, tables_dir)
-    sinks.quarantine(R.repair_fused_rejects(extract), quarantine)
+    sinks.quarantine(R.repair_fused_rejects(extract), quarantine or work_dir(spark, "fused-rejects"))
     return R.repair_fused_records(extract)
 
 
@@ -81,16 +81,19 @@ def _inputs(spark: SparkSession, tables_dir: str):
             R.method_id_fields(extract), R.method_call_fields(extract))
 
 
+def metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bug record joined to the six naming metrics of its file."""
+    return M.file_metrics(*_inputs(spark, tables_dir))
+
+
 def file_metrics(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Each bug record joined to the six naming metrics of its file.
+    """The metrics table, also written to ``csv_path`` as comma-separated text.
 
-    With ``csv_path`` the result is also written there as comma-separated
-    text in column order, a header in every file and one file per partition,
-    so no row is lost.
+    The text has a header in every file and one file per partition, so no row is
+    lost.  By default it goes to a fresh work folder.
     """
-    out = M.file_metrics(*_inputs(spark, tables_dir))
-    if csv_path:
-        sinks.write_csv(out, csv_path, header=True)
+    out = metrics_table(spark, tables_dir)
+    sinks.write_csv(out, csv_path or work_dir(spark, "file-metrics"), header=True)
     return out
 
 
@@ -205,4 +208,4 @@ def metrics_csv_export(spark: SparkSession, tables_dir: str, path: str | None =
         T.StructField("id_avg", T.DoubleType()), T.StructField("id_unique", T.LongType()),
         T.StructField("method_avg", T.DoubleType()), T.StructField("method_unique", T.LongType()),
         T.StructField("token_avg", T.DoubleType()), T.StructField("token_unique", T.LongType())])
-    return sinks.read_csv(spark, out, schema, header=True)
+    return sinks.read_csv(spark, out, schema, header=True, multi_line=False)

@@ -171,5 +171,5 @@ class CurrentRecords:
         if not logged:
             raise LookupError(f"nothing has been published under {self.root}")
         _, folder = max(logged)
-        return (self.spark.read.text(f"{self.root}/{folder}")
+        return (self.spark.read.schema("value string, run string").text(f"{self.root}/{folder}")
                 .select("run", F.col("value").alias("line")))

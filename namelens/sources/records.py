@@ -27,7 +27,7 @@ from namelens.functions.names import split_fields
 # 'Already up to date.' does not match it.
 NOISE_PATTERN = "Already up-to-date."
 
-DECIMAL = "^[0-9]+$"
+DECIMAL = r"^[0-9]+\z"
 
 
 def _three_fields(df: DataFrame, output: str, names: tuple[str, str, str]) -> DataFrame:

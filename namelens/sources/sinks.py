@@ -33,13 +33,17 @@ NULL_MARK = "\\N"
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Comma-separated text, a header line in every file when ``header``."""
     (df.write.mode(mode).option("header", header).option("escape", '"')
-     .option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path))
+     .option("nullValue", NULL_MARK).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read comma-separated text back with explicit column types."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+             multi_line: bool = True) -> DataFrame:
+    """Read comma-separated text back with explicit column types.
+
+    Without ``multi_line`` no value may hold a line break, and large files are split."""
     return (spark.read.schema(schema).option("header", header).option("escape", '"')
-            .option("nullValue", NULL_MARK).option("multiLine", True).option("mode", "FAILFAST")
+            .option("nullValue", NULL_MARK).option("multiLine", multi_line).option("mode", "FAILFAST")
             .csv(path))
 
 
@@ -50,7 +54,7 @@ def write_single_file(df: DataFrame, path: str, header: bool = True,
     Only for results whose size is known to be small, such as a report; large
     tables should keep one file per partition.
     """
-    write_csv(df.coalesce(1), path, header=header, mode=mode)
+    write_csv(df.repartition(1), path, header=header, mode=mode)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -58,8 +62,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def quarantine(rejects: DataFrame, path: str | None) -> None:
-    """Append rejected rows (with their reason) to the folder ``path``, when
-    one is given, so they can be inspected instead of silently dropped."""
-    if path:
-        rejects.write.mode("append").parquet(path)
+def quarantine(rejects: DataFrame, path: str) -> None:
+    """Append rejected rows (with their reason) to the folder ``path``, so they can
+    be inspected instead of silently dropped."""
+    rejects.write.mode("append").parquet(path)

@@ -27,11 +27,12 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                  source: str | None = None) -> DataFrame:
-    """A raw table read as a stream: files named after the table in
+    """A raw table read as a stream: the table's file or its folder of part files in
     ``tables_dir``, or every file arriving in the folder ``source``."""
     if source:
         return read_stream(spark, source, schema)
-    return read_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    # A stream reads folders only; a pattern also stands for a single file.
+    return read_stream(spark, f"{tables_dir}/{name}.parque[t]", schema)
 
 
 def run_available(writer, checkpoint: str) -> None:
