@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelens.functions.fixes import DEFAULT_RULES, is_fix, matches_rule
+from namelens.functions.fixes import DEFAULT_RULES, is_fix, is_fix_with, matches_rule
 from namelens.functions.gitpath import unquote_path
 from namelens.functions.names import basename
 
@@ -53,22 +53,21 @@ def with_fix_flag(commits: DataFrame) -> DataFrame:
     return commits.withColumn("is_fix", is_fix("message"))
 
 
-def fix_commits(commits: DataFrame) -> DataFrame:
-    """Distinct fix commits (repo, commit_id, committed_at)."""
-    return (distinct_commits(commits.where(is_fix("message")))
+def fix_commits(commits: DataFrame, extra_patterns=()) -> DataFrame:
+    """Distinct fix commits (repo, commit_id, committed_at) under the default rules and
+    the caller's extra patterns."""
+    return (distinct_commits(commits.where(is_fix_with("message", extra_patterns)))
             .select("repo", "commit_id", "committed_at"))
 
 
 def fix_commits_with(commits: DataFrame, extra_patterns=()) -> DataFrame:
-    from namelens.functions.fixes import is_fix_with
-    return (distinct_commits(commits.where(is_fix_with("message", extra_patterns)))
-            .select("repo", "commit_id"))
+    return fix_commits(commits, extra_patterns).select("repo", "commit_id")
 
 
-def fix_changes(commits: DataFrame, changes: DataFrame) -> DataFrame:
+def fix_changes(commits: DataFrame, changes: DataFrame, extra_patterns=()) -> DataFrame:
     """Distinct (repo, path, commit_id, committed_at) of fix commits' change
     rows; changes of commits missing from ``commits`` drop out."""
-    fixes = fix_commits(commits)
+    fixes = fix_commits(commits, extra_patterns)
     paths = distinct_change_paths(changes)
     return paths.join(fixes, COMMIT_KEY, "inner").select("repo", "path", "commit_id",
                                                          "committed_at")
@@ -87,10 +86,12 @@ def fix_counts_per_path(fix_change_rows: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("fix_count"), F.max("committed_at").alias("last_fix_at")))
 
 
-def fix_counts_per_file(snapshots: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every Java file with its number of fix commits, 0 when none."""
+def fix_counts_per_file(snapshots: DataFrame, commits: DataFrame, changes: DataFrame,
+                        extra_patterns=()) -> DataFrame:
+    """Every Java file with its number of fix commits, 0 when none; ``extra_patterns``
+    add to the default fix keywords."""
     files = java_files(snapshots).select("repo", "path", "filename", "file_size")
-    counts = fix_counts_per_path(fix_changes(commits, changes)).select(*FILE_KEY, "fix_count")
+    counts = fix_counts_per_path(fix_changes(commits, changes, extra_patterns)).select(*FILE_KEY, "fix_count")
     return (files.join(counts, FILE_KEY, "left")
             .select("repo", "path", "filename",
                     F.coalesce("fix_count", F.lit(0)).cast("long").alias("fix_count"),
@@ -103,6 +104,48 @@ def bug_count_lines(fix_counts: DataFrame) -> DataFrame:
                                                  F.col("size_bytes").cast("string")).alias("line"))
 
 
+def _folders(path: str) -> Column:
+    """All folders that hold a path, '' for the checkout root."""
+    parts = F.split(path, "/", -1)
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
+                                        lambda depth: F.array_join(F.slice(parts, 1, depth), "/")))
+
+
+def folder_fix_totals(snapshots: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Files, bytes and distinct fix commits under every folder of every repository.
+
+    Commits are first made distinct per folder, so the root of a large repository is
+    aggregated by many tasks.
+    """
+    folder = ["repo", "folder"]
+    totals = (java_files(snapshots).select("repo", F.explode(_folders("path")).alias("folder"), "file_size")
+              .groupBy(*folder).agg(F.count("*").alias("files"), F.sum("file_size").alias("size_bytes")))
+    fixes = (fix_commit_paths(snapshots, commits, changes)
+             .select("repo", F.explode(_folders("path")).alias("folder"), "commit_id", "committed_at")
+             .groupBy(*folder, "commit_id").agg(F.max("committed_at").alias("fixed_at"))
+             .groupBy(*folder).agg(F.count("*").alias("fix_commits"), F.max("fixed_at").alias("last_fix_at")))
+    return totals.join(fixes, folder, "left").select(
+        *folder, "files", "size_bytes", F.coalesce("fix_commits", F.lit(0)).cast("long").alias("fix_commits"),
+        "last_fix_at")
+
+
+def files_fixed_together(fix_paths: DataFrame, least: int = 2) -> DataFrame:
+    """Pairs of files that at least ``least`` fix commits changed together.
+
+    ``fix_paths`` has distinct (repo, path, commit_id) rows.  Files with fewer fix commits
+    leave before the pairs of each commit are built.
+    """
+    counts = fix_paths.groupBy(*FILE_KEY).agg(F.count("*").alias("fixes")).where(F.col("fixes") >= least)
+    rows = fix_paths.select(*COMMIT_KEY, "path").join(counts.select(*FILE_KEY), FILE_KEY, "left_semi")
+    side = lambda name: counts.select("repo", F.col("path").alias(f"path_{name}"), F.col("fixes").alias(f"fixes_{name}"))
+    pairs = (rows.withColumnRenamed("path", "path_a").join(rows.withColumnRenamed("path", "path_b"), COMMIT_KEY)
+             .where("path_a < path_b").groupBy("repo", "path_a", "path_b").agg(F.count("*").alias("together"))
+             .where(F.col("together") >= least))
+    return (pairs.join(side("a"), ["repo", "path_a"]).join(side("b"), ["repo", "path_b"])
+            .withColumn("either", F.expr("fixes_a + fixes_b - together"))
+            .select("repo", "path_a", "path_b", "together", "either", (F.col("together") / F.col("either")).alias("share")))
+
+
 def fixes_on_missing_files(snapshots: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Fix commits on '.java' paths that are not in the snapshot of their repo."""
     present = snapshots.select(*FILE_KEY)
@@ -303,6 +346,31 @@ FIX_COMMIT_PATHS_SQL = HISTORY_SQL + """
 SELECT fc.repo, fc.path, fc.commit_id, fc.committed_at
 FROM fix_changes fc SEMI JOIN files f ON f.repo = fc.repo AND f.path = fc.path"""
 
+FOLDER_FIX_TOTALS_SQL = HISTORY_SQL + """,
+folders AS (
+  SELECT DISTINCT repo, path, array_to_string(string_split(path, '/')[1:depth], '/') AS folder
+  FROM (SELECT repo, path, unnest(range(len(string_split(path, '/')))) AS depth FROM files)),
+sizes AS (
+  SELECT d.repo, folder, count(*) AS files, CAST(sum(s.size_bytes) AS BIGINT) AS size_bytes
+  FROM folders d JOIN source_snapshots s USING (repo, path) GROUP BY ALL),
+folder_fixes AS (
+  SELECT d.repo, folder, count(DISTINCT commit_id) AS fix_commits, max(committed_at) AS last_fix_at
+  FROM folders d JOIN fix_changes USING (repo, path) GROUP BY ALL)
+SELECT repo, folder, files, size_bytes, coalesce(fix_commits, 0) AS fix_commits, last_fix_at
+FROM sizes LEFT JOIN folder_fixes USING (repo, folder)"""
+
+FILES_FIXED_TOGETHER_SQL = HISTORY_SQL + """,
+held AS (SELECT fc.* FROM fix_changes fc SEMI JOIN files f ON f.repo = fc.repo AND f.path = fc.path),
+totals AS (SELECT repo, path, count(*) AS fixes FROM held GROUP BY ALL),
+pairs AS (
+  SELECT a.repo, a.path AS path_a, b.path AS path_b, count(*) AS together
+  FROM held a JOIN held b ON a.repo = b.repo AND a.commit_id = b.commit_id AND a.path < b.path
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT p.repo, path_a, path_b, together, a.fixes + b.fixes - together AS either_one,
+       together / (a.fixes + b.fixes - together) AS share
+FROM pairs p JOIN totals a ON a.repo = p.repo AND a.path = path_a
+             JOIN totals b ON b.repo = p.repo AND b.path = path_b"""
+
 FIXES_ON_MISSING_FILES_SQL = HISTORY_SQL + """
 SELECT repo, path, count(*) AS fix_count FROM fix_changes fc
 WHERE ends_with(path, '.java')

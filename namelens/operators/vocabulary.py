@@ -65,6 +65,23 @@ def all_record_names(ids: DataFrame, calls: DataFrame) -> DataFrame:
             .unionByName(calls.select("run", F.col("callee").alias("name"))))
 
 
+def inconsistent_names(names: DataFrame) -> DataFrame:
+    """Names that one run spells in several ways, such as userName and user_name.
+
+    ``names`` has (run, filename, name) rows.  Names are compared without underscores and
+    without the case of A to Z.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    form = ["run", "folded"]
+    used = (names.withColumn("folded", F.translate("name", upper + "_", upper.lower())).where("folded <> ''")
+            .select(*form, "filename", "name").distinct())
+    spellings = (used.select(*form, "name").distinct().groupBy(*form)
+                 .agg(F.sort_array(F.collect_list("name")).alias("spellings")).where(F.size("spellings") > 1))
+    files = (used.groupBy(*form, "filename").agg(F.count("*").alias("n")).groupBy(*form)
+             .agg(F.count("*").alias("files"), F.count_if(F.col("n") > 1).alias("mixed_files")))
+    return spellings.join(files, form).select(*form, "spellings", "files", "mixed_files")
+
+
 def approx_token_unique(ids: DataFrame, calls: DataFrame, rsd: float = 0.01,
                         exact_below: int = 1000) -> DataFrame:
     """Estimated distinct tokens per run (empty token included).
@@ -117,3 +134,14 @@ names AS (SELECT run, method AS name FROM ids UNION ALL SELECT run, identifier F
           UNION ALL SELECT run, method FROM calls UNION ALL SELECT run, callee FROM calls),
 toks AS (SELECT run, unnest({_tok('name')}) AS token FROM names)
 SELECT run, count(DISTINCT token) AS tokens_approx FROM toks GROUP BY run"""
+
+INCONSISTENT_NAMES_SQL = RECORDS_SQL + """,
+names AS (SELECT run, filename, method AS name FROM ids UNION SELECT run, filename, identifier FROM ids
+          UNION SELECT run, filename, method FROM calls UNION SELECT run, filename, callee FROM calls),
+used AS (SELECT *, translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ_', 'abcdefghijklmnopqrstuvwxyz') AS folded FROM names),
+per_file AS (SELECT run, folded, filename, count(*) AS n FROM used GROUP BY ALL),
+files AS (SELECT run, folded, count(*) AS files, count(*) FILTER (n > 1) AS mixed_files FROM per_file GROUP BY ALL)
+SELECT run, folded, list_sort(list(DISTINCT name)) AS spellings, any_value(files) AS files,
+       any_value(mixed_files) AS mixed_files
+FROM used JOIN files USING (run, folded) WHERE folded <> ''
+GROUP BY run, folded HAVING count(DISTINCT name) > 1"""

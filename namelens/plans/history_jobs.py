@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelens.operators import history as H
-from namelens.session import reused, work_dir
+from namelens.session import cut_lineage, reused, work_dir
 from namelens.sources import sinks, tables
 from namelens.sources.keyed_table import CurrentRecords, KeyedTable
 
@@ -50,16 +50,27 @@ def fix_commit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.fix_commit_paths(*_history(spark, tables_dir))
 
 
+def folder_fix_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Java files, bytes and distinct fix commits under every folder."""
+    return H.folder_fix_totals(*_history(spark, tables_dir))
+
+
+def files_fixed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of Java files that at least two fix commits changed together."""
+    return H.files_fixed_together(cut_lineage(fix_commit_paths(spark, tables_dir)))
+
+
 def fix_counts_per_file(spark: SparkSession, tables_dir: str,
-                        records_root: str | None = None) -> DataFrame:
-    """Every Java file with its fix-commit count, 0 when none.
+                        records_root: str | None = None, extra_patterns=()) -> DataFrame:
+    """Every Java file with its fix-commit count, 0 when none; ``extra_patterns`` add to
+    the default fix keywords.
 
     The counts are also published under ``records_root``, by default a fresh
     work folder, as the fix counter's 'filename:fix_count:size_bytes' records, one folder per
     repository; the new publication replaces the earlier one as the current
     output (see ``CurrentRecords``).
     """
-    counts = H.fix_counts_per_file(*_history(spark, tables_dir))
+    counts = H.fix_counts_per_file(*_history(spark, tables_dir), extra_patterns)
     CurrentRecords(spark, records_root or work_dir(spark, "bug-records")).publish(
         H.bug_count_lines(counts).withColumnRenamed("repo", "run"))
     return counts

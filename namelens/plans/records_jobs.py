@@ -186,6 +186,14 @@ def name_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.name_length_histogram(*_records(spark, tables_dir))
 
 
+def inconsistent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that a run spells in several ways."""
+    ids, calls = _id_fields(spark, tables_dir), _call_fields(spark, tables_dir)
+    names = [df.select("run", "filename", F.explode(F.array("method", last)).alias("name"))
+             for df, last in ((ids, "identifier"), (calls, "callee"))]
+    return V.inconsistent_names(names[0].union(names[1]))
+
+
 def approx_token_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct name tokens per run."""
     return V.approx_token_unique(*_records(spark, tables_dir))

@@ -89,6 +89,16 @@ def test_fix_counts_per_file(spark):
     assert missing == {("r", "src/Gone.java"): 1, ("q", "src/Other.java"): 1}
 
 
+def test_extra_patterns_count_in_the_files(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    snap = spark.createDataFrame([("r", "A.java", 5, "class A {}")], tables.SOURCE_SNAPSHOTS)
+    commits = spark.createDataFrame([("r", c, [], at, at, message) for c, message in
+                                     [("c1", "Fix x"), ("c2", "Revert y"), ("c3", "Add z")]], tables.COMMITS)
+    changes = spark.createDataFrame([("r", c, "A.java", "M") for c in ("c1", "c2", "c3")], tables.COMMIT_CHANGES)
+    count = lambda *extra: H.fix_counts_per_file(snap, commits, changes, extra).first().fix_count
+    assert (count(), count("revert")) == (1, 2)
+
+
 def test_commit_log_and_quality(spark):
     snap, commits, changes = history_frames(spark)
     log = {r.commit_id: r.paths for r in H.commit_log(commits, changes).collect()}

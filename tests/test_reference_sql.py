@@ -40,6 +40,9 @@ CASES = [
     (history_jobs.filter_fix_commits, H.FILTER_FIX_COMMITS_SQL),
     (history_jobs.filter_fix_commits_custom, H.FILTER_FIX_COMMITS_CUSTOM_SQL),
     (history_jobs.fix_commit_paths, H.FIX_COMMIT_PATHS_SQL),
+    (history_jobs.folder_fix_totals, H.FOLDER_FIX_TOTALS_SQL),
+    (history_jobs.files_fixed_together, H.FILES_FIXED_TOGETHER_SQL),
+    (records_jobs.inconsistent_names, V.INCONSISTENT_NAMES_SQL),
     (history_jobs.fix_counts_per_file, H.FIX_COUNTS_PER_FILE_SQL),
     (history_jobs.fixes_on_missing_files, H.FIXES_ON_MISSING_FILES_SQL),
     (history_jobs.fix_keyword_breakdown, H.FIX_KEYWORD_BREAKDOWN_SQL),
