@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from namelens.operators import stats as S
 from namelens.plans import records_jobs
@@ -88,6 +89,46 @@ def test_models_against_numpy(spark, sf001):
     assert len(fitted) == len(pdf)
 
 
+def least_squares(pdf, predictors, rows=slice(None)):
+    """Coefficients of bug_fixes on the predictors, and the design matrix of all rows."""
+    design = np.column_stack([np.ones(len(pdf))] + [pdf[p].to_numpy(float) for p in predictors])
+    return np.linalg.lstsq(design[rows], pdf["bug_fixes"].to_numpy(float)[rows], rcond=None)[0], design
+
+
+def test_backward_elimination_drops_the_right_predictors(spark, sf001):
+    fm = records_jobs.file_metrics(spark, sf001)
+    pdf = fm.toPandas()
+    y = pdf["bug_fixes"].to_numpy(float)
+
+    def adjusted(predictors):
+        beta, design = least_squares(pdf, predictors)
+        left = ((y - design @ beta) ** 2).sum() / (len(y) - len(predictors) - 1)
+        return 1 - left / y.var(ddof=1)
+
+    steps = S.backward_elimination(fm).orderBy("step").collect()
+    current = list(steps[0].predictors)
+    for step in steps[1:]:
+        scores = {p: adjusted([q for q in current if q != p]) for p in current}
+        assert step.dropped == max(scores, key=scores.get)
+        assert step.adj_r2 == pytest.approx(scores[step.dropped], abs=1e-9)
+        current.remove(step.dropped)
+    assert max(adjusted([q for q in current if q != p]) for p in current) <= adjusted(current) + 1e-12
+
+
+def test_cross_validation_against_numpy(spark, sf001):
+    key = ["run", "filename"]
+    fm = records_jobs.file_metrics(spark, sf001)
+    pdf = fm.withColumn("fold", F.pmod(F.xxhash64(*key), F.lit(3))).toPandas()
+    y, fold = pdf["bug_fixes"].to_numpy(float), pdf["fold"].to_numpy()
+    got = {r.model: r.cv_rmse for r in S.cross_validated_rmse(fm, folds=3, fold_key=key).collect()}
+    for name, predictors in S.MODELS.items():
+        errors = 0.0
+        for k in range(3):
+            beta, design = least_squares(pdf, predictors, fold != k)
+            errors += ((y - design @ beta)[fold == k] ** 2).sum()
+        assert got[name] == pytest.approx(math.sqrt(errors / len(y)), rel=1e-6)
+
+
 def test_backward_elimination_never_falls(spark, sf001):
     steps = S.backward_elimination(records_jobs.file_metrics(spark, sf001)).orderBy("step").collect()
     assert steps[0].dropped is None and len(steps[0].predictors) == 7
