@@ -74,3 +74,30 @@ def test_connected_groups_of_a_long_path(spark):
     df = spark.createDataFrame(links, "a long, b long")
     got = {r["node"]: r["root"] for r in connected_groups(df).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_groups_of_a_block_join_through_any_link(spark):
+    """Chains of edits, whose ends no longer link, share most of their rare shingles."""
+    rng = random.Random(5)
+    rows = []
+    for family in range(6):
+        words = [f"w{family}x{i}" for i in range(rng.choice([30, 130, 300]))]
+        for _ in range(14):
+            rows.append((len(rows), " ".join(words)))
+            words = list(words)
+            for _ in range(max(1, len(words) // 40)):
+                words[rng.randrange(len(words))] = f"new{rng.random()}"
+            words += [f"tail{rng.random()}"] * rng.choice([0, 0, 3])
+    rng.shuffle(rows)
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    least = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if least[b] < least[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                    least[a], changed = least[b], True
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == least
+    assert 6 < len(set(least.values())) < len(rows)
