@@ -119,3 +119,13 @@ def test_pool_runs_tags_and_keeps_every_row(spark):
     assert pooled.columns == ["run", "filename", "n"]
     assert sorted(tuple(r) for r in pooled.collect()) == [
         ("jsoup", "A.java", 1), ("jsoup", "A.java", 1), ("junit", "B.java", 2)]
+
+
+def test_inconsistent_names(spark):
+    """Spellings of one name, in one file and over several; made-up names."""
+    from namelens.operators.vocabulary import inconsistent_names
+    rows = [("r", "A.java", "userName"), ("r", "A.java", "user_name"), ("r", "A.java", "userName"),
+            ("r", "B.java", "username"), ("r", "B.java", "id"), ("r", "C.java", "__"), ("r", "C.java", "_"),
+            ("s", "A.java", "userName"), ("s", "A.java", "Äb"), ("s", "A.java", "äb")]
+    got = inconsistent_names(spark.createDataFrame(rows, "run string, filename string, name string")).collect()
+    assert [tuple(r) for r in got] == [("r", "username", ["userName", "user_name", "username"], 2, 1)]
