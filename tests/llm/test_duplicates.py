@@ -69,6 +69,43 @@ def test_repeated_lines_go(spark):
     assert line_dedup.deduplicate_lines(df.limit(0)).count() == 0
 
 
+def test_lines_with_changed_words_go(spark):
+    """Of random lines, each with a copy in which words were replaced, added or left out."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.randint(2, 8)))
+    common = [word() for _ in range(2000)]
+    pairs = []
+    while len(pairs) < 600:
+        words = rng.choices(common, k=(5, 8, 12, 20, 40, 80)[len(pairs) % 6])
+        copy = list(words)
+        for _ in range(max(1, len(words) // 12)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice((1, 1, 0))] = rng.choice(([word()], [word()], []))
+        a, b = " ".join(words), " ".join(copy)
+        if a != b and min(len(a), len(b)) >= 20 and edits(a, b) <= max(len(a), len(b)) // 10:
+            pairs.append((a, b))
+    characters = [chr(c) for c in range(0x4E00, 0x5E00)]
+    for _ in range(100):  # a script without spaces
+        line = rng.choices(characters, k=30)
+        pairs.append(("".join(line), "".join(line[:14] + rng.choices(characters, k=2) + line[16:])))
+    df = spark.createDataFrame([(2 * i + j, t) for i, p in enumerate(pairs) for j, t in enumerate(p)], "doc_id long, text string")
+    gone = {r["doc_id"] for r in line_dedup.deduplicate_lines(df).where("n_removed = 1").collect()}
+    assert not any(i % 2 == 0 for i in gone)
+    for k in range(6):
+        assert sum(2 * i + 1 in gone for i in range(k, 600, 6)) >= 95, k
+    assert sum(2 * i + 1 in gone for i in range(600, 700)) >= 95
+
+
+def edits(a, b):
+    """The Levenshtein distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
 def test_connected_groups_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     df = spark.createDataFrame(links, "a long, b long")
