@@ -69,6 +69,13 @@ def test_repeated_lines_go(spark):
     assert line_dedup.deduplicate_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines_of_several_words_go_if_equal(spark):
+    df = spark.createDataFrame([(1, "All rights reserved\nMenu\n10 20\nread more"), (2, "all rights reserved.\nMenu\n10 20\nread mare")],
+                               "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(df).collect()}
+    assert got == {1: "All rights reserved\nMenu\n10 20\nread more", 2: "Menu\n10 20\nread mare"}
+
+
 def test_lines_with_changed_words_go(spark):
     """Of random lines, each with a copy in which words were replaced, added or left out."""
     rng = random.Random(5)
