@@ -51,8 +51,8 @@ def test_rows_and_columns(spark, path, library):
     docs = spark.createDataFrame([(1, text, 5), (1, text, 5), (2, None, 6), (None, "", 7)],
                                  "doc_id long, text string, n_tokens int").withColumnRenamed("doc_id", "doc.id")
     counted = token_counts.count_tokens(docs, path, most=20)
-    assert counted.columns == ["doc.id", "n_bytes", "n_tokens", "over_limit"]
+    assert counted.columns == ["doc.id", "text", "n_bytes", "n_tokens", "over_limit"]
     n = len(library.encode(text))
-    assert sorted(map(tuple, counted.collect()), key=str) == sorted(
+    assert sorted(map(tuple, counted.drop("text").collect()), key=str) == sorted(
         [(1, len(text), n, n > 20)] * 2 + [(2, 0, 0, False), (None, 0, 0, False)], key=str)
     assert token_counts.count_tokens(docs.limit(0), path).collect() == []
