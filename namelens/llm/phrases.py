@@ -10,10 +10,12 @@ through it: the weights of the sequences that go on from it, and the pieces that
 :func:`sequence_counts` derives all lengths that way, down to the empty sequence, whose flow
 is the number of words.
 
-Stretches of a path without branches in a task's share of the texts travel as one row: as
-long as the longest word of the nodes stays the same, the nodes meet in the same partition,
-so the whole stretch goes there, once for all its repetitions.  The longest word of a node is
-seldom a frequent one, which spreads the nodes evenly.
+Stretches of a path without branches in a task's share of the texts travel as one: as long as
+the longest word of the nodes stays the same, the nodes belong to the same bin, so the whole
+stretch goes there, once for all its repetitions.  The longest word of a node is seldom a
+frequent one, which fills the bins evenly.  A bin counts its edges and nodes and passes on the
+flow of those below the threshold, so that only sequences of two words are shuffled again.  A
+bin that doesn't fit into memory passes on its edges uncounted, and Spark adds them up.
 """
 
 from __future__ import annotations
@@ -29,32 +31,43 @@ from pyspark.sql import functions as F
 from namelens.llm.storage import plain_text, saved, table
 from namelens.llm.words import mixed, span_hashes, word_spans
 
-LONGEST = 4        # words of the longest phrase
-LEAST = 30         # occurrences of a phrase
-COVERED = 80       # percent of a phrase's occurrences that a longer phrase must hold to replace it
-TOP = 2000         # phrases listed for each language
-SHARE = 4_000_000  # bytes of text that a task turns into paths at a time, at least one text
+LONGEST = 4         # words of the longest phrase
+LEAST = 30          # occurrences of a phrase
+COVERED = 80        # percent of a phrase's occurrences that a longer phrase must hold to replace it
+TOP = 2000          # phrases listed for each language
+SHARE = 4_000_000   # bytes of text that a task turns into paths at a time, at least one text
+BIN = 10_000_000    # bytes of paths that a task counts at a time; most bins are smaller
+TEXT_PER_BIN = 1_500_000
 
-_LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
-_PLAIN = bytes.maketrans(_LOWER[0] + b"\t" + _BREAKS, _LOWER[1] + b" " + b"\n" * len(_BREAKS))
+_PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _BREAKS, bytes(range(97, 123)) + b" " + b"\n" * len(_BREAKS))
 _SPACES = re.compile(rb" {2,}")
+OPEN, ENDED = 10, 13  # the mark after a stretch: its last word begins no sequence, or a piece ends with it
 
 
-def branchless_paths(text: bytes) -> tuple[np.ndarray, ...]:
-    """Cut plain text into stretches of the graph.
+def words_left(lines: np.ndarray) -> np.ndarray:
+    """For each word, how many its line has from there on; ``lines`` numbers the line of each."""
+    after = np.append(np.flatnonzero(np.diff(lines)) + 1, len(lines))
+    here = np.arange(len(lines))
+    return after[np.searchsorted(after, here, "right")] - here
 
-    Returns for each different stretch its partition key, how many sequences begin in it, its
-    first byte, its end and its occurrences.  The text has one space between words and a line
-    break between pieces.
+
+def text_between(text: bytes, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the given stretches of a text, one after the other, and where each begins."""
+    offsets = np.concatenate([[0], np.cumsum(high - low)])
+    places = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], high - low)
+    return np.frombuffer(text, np.uint8)[places], offsets
+
+
+def branchless_paths(text: bytes, n_bins: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Cut plain text into stretches of the graph: for each bin its stretches and how often each occurs.
+
+    The text has one space between words, a line break between pieces and one at its end.
     """
     starts, ends = word_spans(text)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 5
-    piece = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts)
-    after = np.append(np.flatnonzero(np.diff(piece)) + 1, len(piece))  # first word after each piece
-    here = np.arange(len(starts))
-    left = after[np.searchsorted(after, here, "right")] - here
+        return
+    left = words_left(np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts))
     node = LONGEST - 1
 
     # A node's key is its longest word: the length above the word's hash.
@@ -68,24 +81,24 @@ def branchless_paths(text: bytes) -> tuple[np.ndarray, ...]:
     begins[1:] = (keys[1:] != keys[:-1]) | (left[1:] < node) | (left[:-1] < node)
     first = np.flatnonzero(begins)
     last = np.append(first[1:], len(starts)) - 1
-    n_sequences = last - first + 1
+    ended = left[last] < LONGEST
     low, high = starts[first], ends[last + np.minimum(left[last], LONGEST) - 1]
-    same = mixed(span_hashes(text, low, high) + n_sequences.astype(np.uint64))
-    _, one, count = np.unique(same, return_index=True, return_counts=True)
-    return keys[first][one].view(np.int64), n_sequences[one], low[one], high[one], count
+    _, one, count = np.unique(mixed(span_hashes(text, low, high) + ended.astype(np.uint64)),
+                              return_index=True, return_counts=True)
 
+    bins = mixed(keys[first][one]) % np.uint64(n_bins)
+    order = np.argsort(bins, kind="stable")
+    bins, one, count = bins[order], one[order], count[order].astype(np.int32)
+    data, offsets = text_between(text, low[one], high[one] + 1)
+    data[offsets[1:] - 1] = np.where(ended[one], ENDED, OPEN)
+    bounds = [0, *(np.flatnonzero(np.diff(bins)) + 1).tolist(), len(bins)]
+    for a, b in zip(bounds, bounds[1:]):
+        yield int(bins[a]), data[offsets[a]:offsets[b]].tobytes(), count[a:b].tobytes()
 
-def slices(text: bytes, low: np.ndarray, high: np.ndarray) -> pa.Array:
-    """The stretches of a text as an Arrow column."""
-    offsets = np.concatenate([[0], np.cumsum(high - low)])
-    places = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], high - low)
-    data = np.frombuffer(text, np.uint8)[places]
-    return pa.Array.from_buffers(pa.string(), len(low), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
-
-def text_paths(texts: DataFrame) -> DataFrame:
-    """Stretches of the graph in each task's share of the texts: lang, key, n_sequences, path, n."""
-    names = ["lang", "key", "n_sequences", "path", "n"]
+def text_paths(texts: DataFrame, n_bins: int) -> DataFrame:
+    """Stretches of the graph in each task's share of the texts: lang, bin, paths and counts."""
+    share = SHARE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -93,39 +106,112 @@ def text_paths(texts: DataFrame) -> DataFrame:
 
         def paths(lang: str) -> pa.RecordBatch:
             sizes.pop(lang)
-            text = _SPACES.sub(b" ", b"\n".join(waiting.pop(lang)).translate(_PLAIN))
-            key, n_sequences, low, high, count = branchless_paths(text)
-            return pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(key)), pa.array(key), pa.array(n_sequences), slices(text, low, high),
-                 pa.array(count)], names=names)
+            text = _SPACES.sub(b" ", b"\n".join([*waiting.pop(lang), b""]).translate(_PLAIN))
+            rows = list(branchless_paths(text, n_bins))
+            columns = [pa.array([row[i] for row in rows], kind)
+                       for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+            return pa.RecordBatch.from_arrays([pa.repeat(lang, len(rows)), *columns],
+                                              names=["lang", "bin", "paths", "counts"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_buffer().to_pybytes()
-                if lang in sizes and sizes[lang] + len(text) > SHARE:
+                if lang in sizes and sizes[lang] + len(text) > share:
                     yield paths(lang)
                 waiting.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text)
-                if sum(sizes.values()) > 4 * SHARE:
+                if sum(sizes.values()) > 4 * share:
                     yield paths(max(sizes, key=sizes.get))
         for lang in list(waiting):
             yield paths(lang)
 
-    return texts.mapInArrow(run, "lang string, key long, n_sequences long, path string, n long")
+    return texts.mapInArrow(run, "lang string, bin long, paths binary, counts binary")
+
 
+def flow_of_paths(text: bytes, counts: np.ndarray, least: int, whole: bool) -> tuple[np.ndarray, ...]:
+    """Count the sequences that begin in a bin's stretches.
 
-def shortened(counts: DataFrame, size: int, least: int, *keys: str) -> DataFrame:
+    Returns for each: whether its count is final, its number of words, its first byte, its end
+    and the count.  In a ``whole`` bin all sequences with the same first three words are
+    present, so counts of three and four words are final; those below ``least`` are left out.
+    Their flow, and that of the others, goes on to the first two words.
+    """
+    data = np.frombuffer(text, np.uint8)
+    marks = np.flatnonzero((data == OPEN) | (data == ENDED))
+    starts, ends = word_spans(text)
+    line = np.searchsorted(marks, starts)
+    left = words_left(line)
+    heads = np.append(True, np.diff(line) > 0)
+    at = np.flatnonzero(np.where(data[marks][line] == ENDED, heads | (left >= LONGEST - 1), left >= LONGEST))
+
+    def added_up(at: np.ndarray, size: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        _, one, which = np.unique(span_hashes(text, starts[at], ends[at + size - 1]),
+                                  return_index=True, return_inverse=True)
+        return at[one], size[one], np.bincount(which, n).astype(np.int64)
+
+    at, size, n = added_up(at, np.minimum(left[at], LONGEST), counts[line[at]])
+    final = []
+    for length in (LONGEST, LONGEST - 1) if whole else ():
+        keep = (size == length) & (n >= least)
+        final.append((at[keep], size[keep], n[keep]))
+        at, size, n = added_up(at, np.minimum(size, length - 1), n)
+    columns = [np.concatenate(c) for c in zip(*final, (at, size, n))]
+    done = np.arange(len(columns[0])) < len(columns[0]) - len(at)
+    at, size, n = columns
+    return done, size, starts[at], ends[at + size - 1], n
+
+
+def path_flows(paths: DataFrame, least: int) -> DataFrame:
+    """Count the paths of every bin: lang, final, size, words and n."""
+    names, most = ["lang", "final", "size", "words", "n"], BIN
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, counts, size, whole = None, [], [], 0, True
+
+        def flow() -> pa.RecordBatch:
+            text = b"".join(parts)
+            final, length, low, high, n = flow_of_paths(
+                text, np.concatenate([np.frombuffer(c, np.int32) for c in counts]), least, whole)
+            data, offsets = text_between(text, low, high)
+            words = pa.Array.from_buffers(pa.large_string(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            return pa.RecordBatch.from_arrays([pa.repeat(current[0], len(n)), pa.array(final), pa.array(length),
+                                               words.cast(pa.string()), pa.array(n)], names=names)
+
+        for batch in batches:
+            for lang, bin_, path, count in zip(*(column.to_pylist() for column in batch.columns)):
+                if parts and ((lang, bin_) != current or size + len(path) > most):
+                    whole = whole and (lang, bin_) != current
+                    yield flow()
+                    parts, counts, size = [], [], 0
+                if (lang, bin_) != current:
+                    current, whole = (lang, bin_), True
+                parts.append(path)
+                counts.append(count)
+                size += len(path)
+        if parts:
+            yield flow()
+
+    return (paths.repartition("lang", "bin").sortWithinPartitions("lang", "bin")
+            .mapInArrow(run, "lang string, final boolean, size long, words string, n long"))
+
+
+def shortened(counts: DataFrame, size: int, least: int) -> DataFrame:
     """Pass the flow of sequences of ``size`` words on to their beginnings, one word shorter.
 
-    Sequences of that size with at least ``least`` occurrences stay as well.
+    Those with at least ``least`` occurrences stay as well, as final ones.
     """
-    own = F.struct("size", "words")
-    beginning = F.struct(F.lit(size - 1).alias("size"), F.substring_index("words", " ", size - 1).alias("words"))
-    rows = F.when(F.col("size") != size, F.array(own)).when(F.col("n") >= least, F.array(own, beginning)).otherwise(
-        F.array(beginning))
-    return (counts.select(*keys, F.explode(rows).alias("row"), "n")
-            .groupBy(*keys, F.col("row.size").alias("size"), F.col("row.words").alias("words"))
-            .agg(F.sum("n").alias("n")))
+    row = lambda final, size, words: F.struct(F.lit(final).alias("final"), F.lit(size).cast("long").alias("size"),
+                                              words.alias("words"))
+    own = F.struct("final", "size", "words")
+    beginning = row(False, size - 1, F.substring_index("words", " ", size - 1))
+    rows = (F.when(F.col("final") | (F.col("size") != size), F.array(own))
+            .when(F.col("n") >= least, F.array(row(True, size, F.col("words")), beginning)).otherwise(F.array(beginning)))
+    return added(counts.select("lang", F.explode(rows).alias("row"), "n").select("lang", "row.*", "n"))
+
+
+def added(counts: DataFrame) -> DataFrame:
+    """One row for each sequence."""
+    return counts.groupBy("lang", "final", "size", "words").agg(F.sum("n").alias("n"))
 
 
 def sequence_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -135,19 +221,12 @@ def sequence_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     word occurrences of a language.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), plain_text().alias("text"))
-    words = F.split("path", " ")
-    sequences = F.transform(F.sequence(F.lit(1), F.col("n_sequences").cast("int")),
-                            lambda i: F.slice("list", i, LONGEST))
-    counts = (text_paths(texts).repartition("lang", "key")
-              .select("lang", "key", words.alias("list"), "n_sequences", "n")
-              .select("lang", "key", F.explode(sequences).alias("row"), "n")
-              .groupBy("lang", "key", F.size("row").alias("size"), F.array_join("row", " ").alias("words"))
-              .agg(F.sum("n").alias("n")))
-    # Sequences with the same first three words share a key, so the first step moves no rows.
-    counts = shortened(counts, LONGEST, least, "lang", "key")
-    for size in range(LONGEST - 1, 0, -1):
-        counts = shortened(counts, size, least, "lang")
-    return counts
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = saved(added(path_flows(text_paths(texts, 1 + n_bytes // TEXT_PER_BIN), least)), "flows")
+    longest = counts.where("not final").agg(F.max("size")).first()[0] or 0
+    for size in range(longest, 0, -1):
+        counts = shortened(counts, size, least)
+    return counts.where("final or size = 0").drop("final")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, top: int = TOP) -> DataFrame:

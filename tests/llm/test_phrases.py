@@ -42,8 +42,10 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
                        for _ in range(pick.randint(1, 60)))
         rows += [(pick.choice(["en", "en", "de", None]), text)] * pick.choice([1, 1, 1, 5])
     docs = spark.createDataFrame([(*row, 1, 2) for row in rows], "lang string, text string, n int, key int")
-    for share, least, top in ((4_000_000, 5, 2000), (500, 3, 40)):
+    # The last case has bins that are counted in parts.
+    for share, whole, least, top in ((4_000_000, 10**7, 5, 2000), (500, 10**7, 3, 40), (900, 1000, 4, 2000)):
         monkeypatch.setattr(phrases, "SHARE", share)
+        monkeypatch.setattr(phrases, "BIN", whole)
         got = phrases.collocations(docs, least=least, top=top)
         assert sorted(map(tuple, got.collect())) == brute_force(rows, least, 80, top)
 
