@@ -98,6 +98,18 @@ def fix_counts_per_file(snapshots: DataFrame, commits: DataFrame, changes: DataF
                     F.col("file_size").alias("size_bytes")))
 
 
+def checkout_fix_counts(files: DataFrame, commits: DataFrame, changes: DataFrame,
+                        extra_patterns=(), suffix: str = ".java") -> DataFrame:
+    """The source files found in checkout folders with their number of fix commits.
+
+    ``files`` has repo, path and file_size, as ``sources.files.files_in`` lists them.
+    """
+    counts = fix_counts_per_path(fix_changes(commits, changes, extra_patterns)).select(*FILE_KEY, "fix_count")
+    return (files.where(F.col("path").endswith(suffix)).join(counts, FILE_KEY, "left")
+            .select(*FILE_KEY, basename("path").alias("filename"),
+                    F.coalesce("fix_count", F.lit(0)).cast("long").alias("bug_fixes"), "file_size"))
+
+
 def bug_count_lines(fix_counts: DataFrame) -> DataFrame:
     """The fix counter's record per file: 'filename:fix_count:size_bytes'."""
     return fix_counts.select("repo", F.concat_ws(":", "filename", F.col("fix_count").cast("string"),

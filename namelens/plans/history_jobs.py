@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelens.operators import history as H
-from namelens.session import cut_lineage, reused, work_dir
+from namelens.session import cut_lineage, reused, stored, work_dir
 from namelens.sources import sinks, tables
+from namelens.sources.files import files_in
 from namelens.sources.keyed_table import CurrentRecords, KeyedTable
 
 
@@ -70,12 +71,28 @@ def fix_counts_per_file(spark: SparkSession, tables_dir: str,
     repository; the new publication replaces the earlier one as the current
     output (see ``CurrentRecords``).
     """
-    counts = H.fix_counts_per_file(*_history(spark, tables_dir), extra_patterns)
+    counts = stored(H.fix_counts_per_file(*_history(spark, tables_dir), extra_patterns), "fix-counts")
     CurrentRecords(spark, records_root or work_dir(spark, "bug-records")).publish(
         H.bug_count_lines(counts).withColumnRenamed("repo", "run"))
     return counts
 
 
+def checkout_fix_counts(checkouts: DataFrame, commits: DataFrame, changes: DataFrame,
+                        records_path: str | None = None, extra_patterns=()) -> DataFrame:
+    """Fix counts and sizes of the Java files that lie in checkout folders.
+
+    ``checkouts`` has a row (repo, folder) for each checkout.  Files are found and measured
+    in the folders: empty ones, names that start with ``_`` and folders that start with
+    ``.`` count as well.  The 'filename:bug_fixes:file_size' lines go to ``records_path``,
+    by default a fresh work folder.
+    """
+    files = files_in(checkouts.select("repo", "folder")).drop("folder")
+    counts = stored(H.checkout_fix_counts(files, commits, changes, extra_patterns), "checkout-fixes")
+    sinks.write_colon_records(counts, ["filename", "bug_fixes", "file_size"],
+                              records_path or work_dir(counts.sparkSession, "bug-records"))
+    return counts
+
+
 def fixes_on_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.fixes_on_missing_files(*_history(spark, tables_dir))
 

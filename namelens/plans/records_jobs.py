@@ -13,8 +13,9 @@ from namelens.operators import metrics as M
 from namelens.operators import quality as Q
 from namelens.operators import vocabulary as V
 from namelens.sources import records as R
-from namelens.session import work_dir
+from namelens.session import stored, work_dir
 from namelens.sources import sinks, tables
+from namelens.sources.files import text_lines
 
 
 def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +93,22 @@ def file_metrics(spark: SparkSession, tables_dir: str, csv_path: str | None = No
     The text has a header in every file and one file per partition, so no row is
     lost.  By default it goes to a fresh work folder.
     """
-    out = metrics_table(spark, tables_dir)
+    out = stored(metrics_table(spark, tables_dir), "metrics")
     sinks.write_csv(out, csv_path or work_dir(spark, "file-metrics"), header=True)
     return out
 
 
+def metrics_from_text_files(files: DataFrame) -> DataFrame:
+    """The metrics table from the text files that the extractor and the fix counter left.
+
+    ``files`` has a row (run, output, folder) for each file, or folder of files: the output
+    is ``method_ids``, ``method_map`` or ``bugs``.  Runs keep their names as given.
+    """
+    lines = stored(text_lines(files.select("run", "output", "folder")), "record-lines")
+    return M.file_metrics(R.bug_fields(lines.where("output = 'bugs'")),
+                          R.method_id_fields(lines), R.method_call_fields(lines))
+
+
 def file_metrics_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``file_metrics``, keeping every bug record with null metrics."""
     return M.file_metrics(*_inputs(spark, tables_dir), how="left")
