@@ -15,7 +15,7 @@ of all commits collapses in the partial aggregation instead of skewing a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelens.functions.fixes import DEFAULT_RULES, is_fix, is_fix_with, matches_rule
@@ -158,6 +158,29 @@ def files_fixed_together(fix_paths: DataFrame, least: int = 2) -> DataFrame:
             .select("repo", "path_a", "path_b", "together", "either", (F.col("together") / F.col("either")).alias("share")))
 
 
+def fix_survival(fix_paths: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long fixes hold until the same file needs its next one, as a survival curve.
+
+    Per repo and number of whole days at which a next fix came: at_risk (fixes that lasted at
+    least so long), refixed (those followed by another just then) and surviving, the
+    Kaplan-Meier estimate.  The last fix of a file is still open at the repository's latest
+    commit and counts as at risk up to then.
+    """
+    latest = commits.groupBy("repo").agg(F.max("committed_at").alias("latest"))
+    following = F.lead("committed_at").over(Window.partitionBy(*FILE_KEY).orderBy("committed_at"))
+    lengths = (fix_paths.withColumn("following", following).join(latest, "repo")
+               .select("repo", F.col("following").isNotNull().alias("ended"),
+                       F.expr("(unix_micros(coalesce(following, latest)) - unix_micros(committed_at)) div 86400000000")
+                       .alias("days"))
+               .groupBy("repo", "days").agg(F.count("*").alias("fixes"), F.count_if("ended").alias("refixed")))
+    # One row a day is left of each repository.
+    longer = Window.partitionBy("repo").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("repo").orderBy("days")
+    return (lengths.withColumn("at_risk", F.sum("fixes").over(longer)).where("refixed > 0")
+            .withColumn("surviving", F.product(1 - F.col("refixed") / F.col("at_risk")).over(shorter))
+            .select("repo", "days", "at_risk", "refixed", "surviving"))
+
+
 def fixes_on_missing_files(snapshots: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Fix commits on '.java' paths that are not in the snapshot of their repo."""
     present = snapshots.select(*FILE_KEY)
@@ -173,7 +196,6 @@ def top_fix_files(fix_counts: DataFrame, k: int = 10) -> DataFrame:
     shuffle, so a repository with millions of files ships only ``k`` rows per
     map task.
     """
-    from pyspark.sql.window import Window
     w = Window.partitionBy("repo").orderBy(F.col("fix_count").desc(), F.col("path").asc())
     return (fix_counts.where(F.col("fix_count") > 0)
             .withColumn("rank", F.row_number().over(w))
@@ -383,6 +405,20 @@ SELECT p.repo, path_a, path_b, together, a.fixes + b.fixes - together AS either_
 FROM pairs p JOIN totals a ON a.repo = p.repo AND a.path = path_a
              JOIN totals b ON b.repo = p.repo AND b.path = path_b"""
 
+FIX_SURVIVAL_SQL = HISTORY_SQL + """,
+lengths AS (
+  SELECT fc.repo, lead(committed_at) OVER (PARTITION BY fc.repo, fc.path ORDER BY committed_at) AS following,
+         (epoch_us(coalesce(following, latest)) - epoch_us(committed_at)) // 86400000000 AS days
+  FROM fix_changes fc SEMI JOIN files f ON f.repo = fc.repo AND f.path = fc.path
+  JOIN (SELECT repo, max(committed_at) AS latest FROM commits GROUP BY repo) l ON l.repo = fc.repo),
+steps AS (
+  SELECT repo, days, count(following) AS refixed,
+         (SELECT count(*) FROM lengths o WHERE o.repo = l.repo AND o.days >= l.days) AS at_risk
+  FROM lengths l GROUP BY repo, days)
+SELECT repo, days, at_risk, refixed,
+       product(1 - refixed / at_risk) OVER (PARTITION BY repo ORDER BY days) AS surviving
+FROM steps WHERE refixed > 0"""
+
 FIXES_ON_MISSING_FILES_SQL = HISTORY_SQL + """
 SELECT repo, path, count(*) AS fix_count FROM fix_changes fc
 WHERE ends_with(path, '.java')

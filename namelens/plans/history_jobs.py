@@ -61,6 +61,11 @@ def files_fixed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.files_fixed_together(cut_lineage(fix_commit_paths(spark, tables_dir)))
 
 
+def fix_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long bug fixes hold before the same file needs its next one."""
+    return H.fix_survival(fix_commit_paths(spark, tables_dir), tables.commits(spark, tables_dir))
+
+
 def fix_counts_per_file(spark: SparkSession, tables_dir: str,
                         records_root: str | None = None, extra_patterns=()) -> DataFrame:
     """Every Java file with its fix-commit count, 0 when none; ``extra_patterns`` add to

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelens.operators import call_graph
 from namelens.operators import metrics as M
 from namelens.operators import quality as Q
 from namelens.operators import vocabulary as V
@@ -206,6 +207,33 @@ def inconsistent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.inconsistent_names(names[0].union(names[1]))
 
 
+def method_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The importance of every method name in its run's call graph."""
+    return call_graph.method_rank(_call_fields(spark, tables_dir))
+
+
+def fix_prone_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words in names that go with more bug fixes than file sizes explain."""
+    return V.fix_prone_words(*_records(spark, tables_dir), R.bug_fields(_fix_counts(spark, tables_dir)))
+
+
+def unusual_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How foreign each file's names are to the rest of its run, per bug record."""
+    return V.unusual_names(*_records(spark, tables_dir), R.bug_fields(_fix_counts(spark, tables_dir)))
+
+
+def pooled_vocabulary(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct name tokens of every two runs, together and in common.
+
+    The summary of each run is appended to the table at ``path``, by default a fresh work
+    folder, and the runs are pooled from that table.  Runs of other projects can be added to
+    it without reading these records again.
+    """
+    path = path or work_dir(spark, "vocabularies")
+    sinks.write_table(V.vocabulary_sketches(*_records(spark, tables_dir)), path, mode="append")
+    return V.pooled_vocabulary(spark.read.parquet(path))
+
+
 def approx_token_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct name tokens per run."""
     return V.approx_token_unique(*_records(spark, tables_dir))

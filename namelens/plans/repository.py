@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelens.operators import extraction as X
+from namelens.operators import forecast
 from namelens.operators import history as H
 from namelens.operators import metrics as M
 from namelens.sources import tables
@@ -56,3 +57,12 @@ def repository_metrics_by_path(spark: SparkSession, tables_dir: str) -> DataFram
     return repository_metrics_frames(tables.source_snapshots(spark, tables_dir),
                                      tables.commits(spark, tables_dir),
                                      tables.commit_changes(spark, tables_dir), key="path")
+
+
+def fix_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Java file: fixes in 2022 and 2023, the number forecast for the two years after
+    them from past fixes, size and names, and the number that came."""
+    history = [tables.source_snapshots(spark, tables_dir), tables.commits(spark, tables_dir),
+               tables.commit_changes(spark, tables_dir)]
+    metrics = repository_metrics_frames(*history, key="path").withColumnRenamed("run", "repo")
+    return forecast.fix_forecast(metrics, H.fix_commit_paths(*history))

@@ -35,6 +35,10 @@ CASES = [
     (records_jobs.token_vocabulary, V.TOKEN_VOCABULARY_SQL),
     (records_jobs.name_length_histogram, V.NAME_LENGTH_HISTOGRAM_SQL),
     (records_jobs.approx_token_unique, V.APPROX_TOKEN_UNIQUE_SQL),
+    (records_jobs.fix_prone_words, V.FIX_PRONE_WORDS_SQL),
+    (records_jobs.unusual_names, V.UNUSUAL_NAMES_SQL),
+    (records_jobs.pooled_vocabulary, V.POOLED_VOCABULARY_SQL),
+    (history_jobs.fix_survival, H.FIX_SURVIVAL_SQL),
     (records_jobs.records_quality_report, Q.RECORDS_QUALITY_REPORT_SQL),
     (history_jobs.scan_commit_log, H.COMMIT_LOG_SQL),
     (history_jobs.filter_fix_commits, H.FILTER_FIX_COMMITS_SQL),
