@@ -91,48 +91,34 @@ class KeyedTable:
         """Make ``df`` the whole table (once per ``batch_id``)."""
         return self._commit(df, batch_id)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
-        """Drop every current row whose key is in ``keys`` and add ``rows``
-        (which may hold zero, one or several rows per key)."""
-        if any(b == batch_id for b, _, _ in self._applied()):
-            return False
-        if self.version() == 0:
-            return self._commit(rows, batch_id)
-        current = self.read()
-        kept = current.join(keys.select(*self.key).distinct(), self.key, "left_anti")
-        return self._commit(kept.unionByName(rows), batch_id)
-
 
 class BatchStore:
     """Append-only store of micro-batches under ``root``.
 
-    Each batch is written once, into a folder of its own, and logged only
-    after the write completed; a batch id already logged is skipped, so a
-    replayed batch adds nothing.  Folders of attempts that failed before
-    logging are never read.
+    Each batch is written once, into a folder of its own that is named for it; a batch that
+    is already complete is skipped, so a replay adds nothing.  Folders of attempts that failed
+    are never read.  Adding a batch costs the same however many there are.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _logged(self) -> list[tuple[str, str]]:
-        log = read_if_present(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
-        return [] if log is None else [(r.batch_id, r.folder) for r in log.collect()]
+    def _complete(self, names: str) -> list[str]:
+        """Folders whose name matches and whose write has ended, which Spark marks by a file."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{names}/_SUCCESS")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [mark.getPath().getParent().toString() for mark in files.globStatus(path) or []]
 
     def add(self, df: DataFrame, batch_id: str) -> bool:
-        logged = self._logged()
-        if any(b == batch_id for b, _ in logged):
+        if self._complete(f"{batch_id}.*"):
             return False
-        folder = f"batch-{len(logged) + 1:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        (self.spark.createDataFrame([(batch_id, len(logged) + 1, folder)], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
+        df.write.mode("errorifexists").parquet(f"{self.root}/{batch_id}.{uuid.uuid4().hex[:12]}")
         return True
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """Every logged batch, as one DataFrame with ``schema``."""
-        folders = [f"{self.root}/{folder}" for _, folder in self._logged()]
+        """Every complete batch, as one DataFrame with ``schema``."""
+        folders = self._complete("*")
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large operator state off the JVM heap (RocksDB state store)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Keep large operator state off the JVM heap (RocksDB state store) for queries that
+    start within the block; the session's own setting comes back afterwards."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -35,10 +48,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     return read_stream(spark, f"{tables_dir}/{name}.parque[t]", schema)
 
 
-def run_available(writer, checkpoint: str) -> None:
+def run_available(spark: SparkSession, writer, checkpoint: str) -> None:
     """Process everything available now, then stop.  Progress is kept in
     ``checkpoint``, so a later call resumes where this one ended."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with rocksdb_state(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,12 +1,13 @@
 """The metrics table kept current from streams of extractor and fix-counter lines.
 
-Each micro-batch is stored as it arrived, once per batch id (a replayed batch
-adds no line twice).  The files it touches -- (run, basename) of its lines --
-are then recomputed from all stored lines and their rows replaced in a result
-table keyed by (run, filename).  A late line therefore changes its file's
-metrics as if it had come first, and the final table equals the batch job over
-the same lines.  Recomputation semi-joins the stored lines to the touched
-files, so only their lines reach the metric aggregations.
+The stream keeps a state for each file, that is, each (run, basename): sums of name lengths,
+the distinct pairs of names, and the file's bug records.  A batch updates the files of its
+own lines and adds their new rows to the result; neither earlier lines nor the rows of other
+files are read again.  A late line therefore changes its file's metrics as if it had come
+first, and the final table equals the batch job over the same lines.
+
+The result holds every version of a file's row with the number of its batch, and readers take
+the latest.  A replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -14,54 +15,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelens.functions.names import name_length, name_tokens
 from namelens.operators import metrics as M
+from namelens.session import work_dir
 from namelens.sources import records as R
 from namelens.sources import tables
-from namelens.session import reused, work_dir
-from namelens.sources.keyed_table import BatchStore, KeyedTable
+from namelens.sources.keyed_table import BatchStore
 from namelens.streaming.common import run_available, table_stream
 
 KEY = ["run", "filename"]
-LINES = tables.EXTRACT_RECORDS
+FILE_ROWS = """run string, filename string, bugs array<struct<bug_fixes: bigint, file_size: bigint>>,
+    id_avg double, id_unique bigint, method_avg double, method_unique bigint,
+    token_avg double, token_unique bigint, batch bigint"""
+
 
+def record_stream(extract: DataFrame, fix_counts: DataFrame) -> DataFrame:
+    """Valid lines of both streams: run, filename and either a declaration, a call or a bug."""
+    pair = lambda last: F.struct("method", F.col(last).alias("name"))
+    null = F.lit(None)
+    ids = R.method_id_fields(extract).select(*KEY, pair("identifier").alias("declaration"), null.alias("call"), null.alias("bug"))
+    calls = R.method_call_fields(extract).select(*KEY, null.alias("declaration"), pair("callee").alias("call"), null.alias("bug"))
+    bugs = R.bug_fields(fix_counts).select(*KEY, null.alias("declaration"), null.alias("call"),
+                                           F.struct("bug_fixes", "file_size").alias("bug"))
+    return ids.unionByName(calls).unionByName(bugs)
 
-def line_stream(extract: DataFrame, fix_counts: DataFrame) -> DataFrame:
-    """Both record streams as one stream of (run, output, line); fix-counter
-    lines get output 'bugs'."""
-    return (extract.select("run", "output", "line")
-            .unionByName(fix_counts.select("run", F.lit("bugs").alias("output"), "line")))
 
+def file_rows(records: DataFrame) -> DataFrame:
+    """The bug records and metrics of each file; as a stream, those of files with new lines."""
+    tokens = name_tokens("declaration.method")
+    lengths = F.aggregate(F.transform(tokens, name_length), F.lit(0), lambda a, b: a + b)
+    files = records.groupBy(*KEY).agg(
+        F.collect_list("bug").alias("bugs"),
+        F.avg(name_length("declaration.method")).alias("id_avg"), F.collect_set("declaration").alias("declarations"),
+        F.avg(name_length("call.name")).alias("method_avg"), F.collect_set("call").alias("calls"),
+        F.sum(F.when(F.col("declaration").isNotNull(), F.size(tokens))).alias("n_tokens"),
+        F.sum(F.when(F.col("declaration").isNotNull(), lengths)).alias("token_length"))
+    methods = F.array_distinct(F.transform("declarations", lambda pair: pair["method"]))
+    count = lambda values: F.size(values).cast("long")
+    return files.select(
+        *KEY, "bugs", "id_avg", count("declarations").alias("id_unique"), "method_avg", count("calls").alias("method_unique"),
+        F.try_divide("token_length", "n_tokens").alias("token_avg"),
+        count(F.array_distinct(F.flatten(F.transform(methods, name_tokens)))).alias("token_unique"))
 
-def metrics_of_lines(lines: DataFrame) -> DataFrame:
-    extract = lines.where(F.col("output") != "bugs")
-    bugs = lines.where(F.col("output") == "bugs").select("run", "line")
-    return M.file_metrics(R.bug_fields(bugs), R.method_id_fields(extract),
-                          R.method_call_fields(extract))
+
+def current_metrics(rows: DataFrame) -> DataFrame:
+    """The metrics table from the latest row of each file; files that lack a metric drop out."""
+    latest = rows.groupBy(*KEY).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in KEY]), "batch").alias("row"))
+    return (latest.select(*KEY, "row.*").where("id_unique > 0 and method_unique > 0 and token_unique > 0")
+            .select("*", F.inline("bugs")).select(*M.FILE_METRICS_COLUMNS))
 
 
 def file_metrics_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                         extract_source: str | None = None,
                         fix_counts_source: str | None = None) -> DataFrame:
-    """Run the stream over everything available and return the result table."""
+    """Run the stream over everything available and return the metrics table."""
     base = root or work_dir(spark, "file-metrics-stream")
     extract = table_stream(spark, tables_dir, "extract_records", tables.EXTRACT_RECORDS,
                            extract_source)
     fixes = table_stream(spark, tables_dir, "fix_count_records", tables.FIX_COUNT_RECORDS,
                          fix_counts_source)
-    store = BatchStore(spark, f"{base}/lines")
-    result = KeyedTable(spark, f"{base}/result", KEY)
+    store = BatchStore(spark, f"{base}/files")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with reused(batch) as lines:
-            store.add(lines, f"batch-{batch_id}")
-            touched = lines.select("run", F.split("line", ":", -1)[0].alias("filename")).distinct()
-            stored = store.read(LINES)
-            relevant = (stored.withColumn("filename", F.split("line", ":", -1)[0])
-                        .join(touched, KEY, "left_semi").drop("filename"))
-            result.replace_keys(touched, metrics_of_lines(relevant), f"batch-{batch_id}")
-
-    writer = line_stream(extract, fixes).writeStream.outputMode("append").foreachBatch(absorb)
-    run_available(writer, f"{base}/checkpoint")
-    if result.version() == 0:
-        return metrics_of_lines(spark.createDataFrame([], LINES))
-    return result.read().select(*M.FILE_METRICS_COLUMNS)
+        store.add(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"batch-{batch_id}")
+
+    writer = file_rows(record_stream(extract, fixes)).writeStream.outputMode("update").foreachBatch(absorb)
+    run_available(spark, writer, f"{base}/checkpoint")
+    return current_metrics(store.read(spark.createDataFrame([], FILE_ROWS).schema))

@@ -5,25 +5,29 @@ Fix commits and Java change rows meet in a stream-stream inner join on
 commit row and a change row have both arrived, in either order and however
 late.  The (repo, path, commit_id) pairs are then deduplicated in the stream's
 own state (RocksDB, on disk), so each micro-batch holds only pairs never seen
-before.  Their per-file counts are added to a table keyed by (repo, path) as an
-upsert logged by batch id: a replayed batch adds nothing, and no batch reads
-the history already absorbed.
+before.  Each batch adds a row for every file that it touches, the number of its new
+fix commits, to a table of changes; a replayed batch adds nothing.  A file's count is
+the sum of its changes, so the work of a batch depends on the batch alone, however
+long the history is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from namelens.functions.fixes import is_fix
 from namelens.functions.gitpath import unquote_path
 from namelens.operators.history import java_files
 from namelens.session import work_dir
 from namelens.sources import tables
-from namelens.sources.keyed_table import KeyedTable
-from namelens.streaming.common import run_available, table_stream, use_rocksdb_state
+from namelens.sources.keyed_table import BatchStore
+from namelens.streaming.common import run_available, table_stream
 
 KEY = ["repo", "path"]
+CHANGES = T.StructType([T.StructField("repo", T.StringType()), T.StructField("path", T.StringType()),
+                        T.StructField("new_fixes", T.LongType())])
 
 
 def fix_pairs_stream(commits: DataFrame, changes: DataFrame, files: DataFrame) -> DataFrame:
@@ -34,36 +38,21 @@ def fix_pairs_stream(commits: DataFrame, changes: DataFrame, files: DataFrame) -
     return java_changes.join(fixes, ["repo", "commit_id"], "inner").select("repo", "path", "commit_id")
 
 
-def _add_counts(current: DataFrame, delta: DataFrame) -> DataFrame:
-    joined = delta.alias("d").join(current.alias("c"), KEY, "left")
-    return joined.select(*KEY, (F.coalesce(F.col("c.fix_count"), F.lit(0))
-                                + F.col("d.fix_count")).alias("fix_count"))
-
-
 def fix_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                       commits_source: str | None = None, changes_source: str | None = None) -> DataFrame:
     """Run the stream over everything available and return (repo, path, fix_count)
     for every Java file of the snapshot."""
-    use_rocksdb_state(spark)
     base = root or work_dir(spark, "fix-counts-stream")
     files = java_files(tables.source_snapshots(spark, tables_dir)).select(*KEY)
     commits = table_stream(spark, tables_dir, "commits", tables.COMMITS, commits_source)
     changes = table_stream(spark, tables_dir, "commit_changes", tables.COMMIT_CHANGES, changes_source)
-    counts = KeyedTable(spark, f"{base}/counts", KEY)
+    store = BatchStore(spark, f"{base}/changes")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*KEY).agg(F.count("*").alias("fix_count"))
-        tag = f"batch-{batch_id}"
-        if counts.version() == 0:
-            counts.load(delta, tag)
-        else:
-            counts.merge(delta, tag, _add_counts)
+        store.add(batch.groupBy(*KEY).agg(F.count("*").alias("new_fixes")), f"batch-{batch_id}")
 
     new_pairs = fix_pairs_stream(commits, changes, files).dropDuplicates(["repo", "path", "commit_id"])
-    writer = new_pairs.writeStream.outputMode("append").foreachBatch(absorb)
-    run_available(writer, f"{base}/checkpoint")
-    current = counts.read() if counts.version() else None
-    if current is None:
-        return files.withColumn("fix_count", F.lit(0).cast("long"))
-    return (files.join(current, KEY, "left")
+    run_available(spark, new_pairs.writeStream.outputMode("append").foreachBatch(absorb), f"{base}/checkpoint")
+    counts = store.read(CHANGES).groupBy(*KEY).agg(F.sum("new_fixes").alias("fix_count"))
+    return (files.join(counts, KEY, "left")
             .select(*KEY, F.coalesce("fix_count", F.lit(0)).cast("long").alias("fix_count")))

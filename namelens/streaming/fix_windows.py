@@ -16,7 +16,7 @@ from namelens.functions.fixes import is_fix
 from namelens.session import work_dir
 from namelens.sources import tables
 from namelens.sources.keyed_table import KeyedTable
-from namelens.streaming.common import run_available, table_stream, use_rocksdb_state
+from namelens.streaming.common import run_available, table_stream
 
 # Spark's windows are aligned to the epoch, a Thursday; four days later is Monday.
 WEEK_START_OFFSET = "4 days"
@@ -38,7 +38,6 @@ def weekly_counts(commits: DataFrame, max_lateness: str | None = None) -> DataFr
 def fix_ratio_stream_windows(spark: SparkSession, tables_dir: str, root: str | None = None,
                              source: str | None = None, max_lateness: str | None = None) -> DataFrame:
     """Run the weekly counts over the commit stream and return the result table."""
-    use_rocksdb_state(spark)
     base = root or work_dir(spark, "fix-windows")
     stream = table_stream(spark, tables_dir, "commits", tables.COMMITS, source)
     result = KeyedTable(spark, f"{base}/result", ["repo", "week_start"])
@@ -47,5 +46,5 @@ def fix_ratio_stream_windows(spark: SparkSession, tables_dir: str, root: str | N
         result.replace(batch, f"batch-{batch_id}")
 
     writer = weekly_counts(stream, max_lateness).writeStream.outputMode("complete").foreachBatch(publish)
-    run_available(writer, f"{base}/checkpoint")
+    run_available(spark, writer, f"{base}/checkpoint")
     return result.read()

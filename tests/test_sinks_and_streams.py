@@ -204,3 +204,44 @@ def test_name_records_published_per_output(spark, sf0001, scratch):
               for r in CurrentRecords(spark, os.path.join(root, output)).current().collect())
     assert got == expected
     assert sum(expected.values()) > 0
+
+
+def test_a_batch_writes_only_the_files_it_touches(spark, scratch):
+    """The rows that a second small batch adds to the results of both stateful jobs."""
+    import glob
+
+    from namelens.streaming.common import PROVIDER
+    provider = spark.conf.get(PROVIDER)
+    # Made up for the test: records of three files, then a late line for one of them.
+    lines = [("r", out, f"{name}.java:getIt:x") for name in "ABC" for out in ("method_ids", "method_map")]
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+        os.path.join(scratch, name))
+    record, bug = "run string, output string, line string", "run string, line string"
+    write(lines, record, "e")
+    write([("r", f"{name}.java:2:10") for name in "ABC"], bug, "f")
+    run = lambda: fm_stream.file_metrics_stream(spark, scratch, root=os.path.join(scratch, "m"), extract_source=os.path.join(
+        scratch, "e"), fix_counts_source=os.path.join(scratch, "f")).orderBy("filename").collect()
+    run()
+    write([("r", "method_ids", "B.java:getIt:late")], record, "e")
+    assert [r.id_unique for r in run()] == [1, 2, 1]
+    sizes = {spark.read.parquet(path).count() for path in glob.glob(os.path.join(scratch, "m", "files", "batch-*"))
+             if spark.read.parquet(path).where("id_unique = 2").count()}
+    assert sizes == {1}
+
+    spark.createDataFrame([("r", f"{name}.java", 1, "") for name in "ABC"],
+                          "repo string, path string, size_bytes long, content string").write.parquet(
+        os.path.join(scratch, "source_snapshots.parquet"))
+    commit = lambda i: spark.sql(f"""select 'r' repo, '{i}' commit_id, array('') parent_ids,
+        timestamp'2024-01-01' authored_at, timestamp'2024-01-01' committed_at, 'fix' message""")
+    changes = "repo string, commit_id string, path string, status string"
+    run = lambda: fc_stream.fix_counts_stream(spark, scratch, root=os.path.join(scratch, "n"), commits_source=os.path.join(
+        scratch, "c"), changes_source=os.path.join(scratch, "ch")).orderBy("path").collect()
+    commit(1).write.parquet(os.path.join(scratch, "c"))
+    write([("r", "1", f"{name}.java", "M") for name in "ABC"], changes, "ch")
+    assert [r.fix_count for r in run()] == [1, 1, 1]
+    commit(2).write.mode("append").parquet(os.path.join(scratch, "c"))
+    write([("r", "2", "B.java", "M")], changes, "ch")
+    assert [r.fix_count for r in run()] == [1, 2, 1]
+    stored = spark.read.parquet(*glob.glob(os.path.join(scratch, "n", "changes", "batch-*")))
+    assert stored.count() == 4
+    assert spark.conf.get(PROVIDER) == provider
