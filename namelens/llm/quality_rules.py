@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namelens.llm.storage import plain_text, table
@@ -27,6 +27,7 @@ SPACES = b" \t\n\v\f\r"
 FEWEST_DOCUMENTS = 10   # sampled documents that hold a bucket, for it to get a weight
 KEEP_FROM = 0.5         # calibrated probability from which a document is kept
 SAMPLE_ROWS = 2_000     # labelled documents that the classifier learns from, at most
+SAMPLE_CHARS = 10_000_000  # characters of their texts, at most, or the first document's
 BUCKET_BITS = 16        # hashed features of each of the four kinds: 2 ** BUCKET_BITS
 SAME_WORD = np.uint64(1)  # stands for a word equal to the one before it
 
@@ -106,18 +107,22 @@ def fit_classifier(features: list[tuple[np.ndarray, np.ndarray]], labels: np.nda
     if len(set(labels.tolist())) < 2:
         return Classifier(np.zeros(size, np.float32), float(np.log(rate / (1 - rate))))
     held = np.arange(len(labels)) % 5 == 0
-    row = np.repeat(np.arange(len(labels)), [len(b) for b, _ in features])
-    bucket = np.concatenate([b for b, _ in features]).astype(np.int64)
-    share = np.concatenate([s for _, s in features]).astype(np.float64)
-    used = np.bincount(bucket, minlength=size) >= min(FEWEST_DOCUMENTS, 1 + len(labels) // 20)
-    common = used[bucket]
-    row, share, bucket = row[common], share[common], (np.cumsum(used) - 1)[bucket[common]]
+    # Most buckets are rare, so they leave before the rows are laid end to end.
+    documents = np.zeros(size, np.int32)
+    for buckets, _ in features:
+        documents[buckets] += 1
+    used = documents >= min(FEWEST_DOCUMENTS, 1 + len(labels) // 20)
+    number = (np.cumsum(used) - 1).astype(np.int32)
+    row = np.repeat(np.arange(len(labels), dtype=np.int32), [np.count_nonzero(used[b]) for b, _ in features])
+    bucket = np.concatenate([number[b[used[b]]] for b, _ in features])
+    share = np.concatenate([s[used[b]] for b, s in features])
     used = np.flatnonzero(used)
     # Sums by row and, over a copy sorted by bucket, by bucket; a last zero ends both.
     row_starts = np.searchsorted(row, np.arange(len(labels)))
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket, kind="stable").astype(np.int32)
     bucket_starts = np.searchsorted(bucket[order], np.arange(len(used)))
     row_of, share_of = row[order], share[order]
+    del order
     empty_rows = np.bincount(row, minlength=len(labels)) == 0
     fitted = ~held
     weights, bias = np.zeros(len(used)), float(np.log(rate / (1 - rate)))
@@ -156,8 +161,10 @@ def fit_classifier(features: list[tuple[np.ndarray, np.ndarray]], labels: np.nda
     return Classifier(full, bias, float(line[0]), float(line[1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:
-    """Learn from at most ``sample_rows`` labelled documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+          sample_chars: int = SAMPLE_CHARS) -> Classifier:
+    """Learn from at most ``sample_rows`` labelled documents with ``sample_chars`` characters,
+    chosen by a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1).  Rows without an
     id or a label are left out, and so are ids with both labels.
@@ -166,6 +173,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
               .where("quality = other").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    # The driver fits the model, so texts are bounded as well as rows.
+    before = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = (docs.select("doc_id", F.length(plain_text()).alias("length")).join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "quality").agg(F.sum("length").alias("length"))
+              .withColumn("before", F.sum("length").over(before))
+              .where(F.col("before").isNull() | (F.col("before") + F.col("length") <= sample_chars))
+              .select("doc_id", "quality"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
