@@ -487,6 +487,8 @@ def fold_moments(df: DataFrame, columns: Sequence[str], folds: int, fold_key: Se
 
 
 def _moments_from_sums(columns, n, s, p) -> Moments:
+    if n == 0:
+        return Moments(columns, 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
     mean = s / n
     cov = (p - n * np.outer(mean, mean)) / max(n - 1, 1)
     return Moments(columns, n, mean, cov)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,21 +30,41 @@ def write_colon_records(df: DataFrame, columns: Sequence[str], path: str,
 NULL_MARK = "\\N"
 
 
+def _strings(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def escape_breaks(text: Column) -> Column:
+    """Write line breaks as \\n and \\r, and a backslash as two."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def restore_breaks(text: Column) -> Column:
+    """Undo :func:`escape_breaks`."""
+    pieces = F.transform(F.split(text, r"\\\\", -1), lambda piece: F.replace(
+        F.replace(piece, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(pieces, "\\")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Comma-separated text, a header line in every file when ``header``."""
-    (df.write.mode(mode).option("header", header).option("escape", '"')
+    """Comma-separated text, a header line in every file when ``header``.
+
+    Every row is one line, whatever its strings hold (see ``escape_breaks``), so readers can
+    split large files.
+    """
+    (_strings(df, escape_breaks).write.mode(mode).option("header", header).option("escape", '"')
      .option("nullValue", NULL_MARK).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             multi_line: bool = True) -> DataFrame:
-    """Read comma-separated text back with explicit column types.
-
-    Without ``multi_line`` no value may hold a line break, and large files are split."""
-    return (spark.read.schema(schema).option("header", header).option("escape", '"')
-            .option("nullValue", NULL_MARK).option("multiLine", multi_line).option("mode", "FAILFAST")
-            .csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read text of ``write_csv`` back with explicit column types."""
+    rows = (spark.read.schema(schema).option("header", header).option("escape", '"')
+            .option("nullValue", NULL_MARK).option("mode", "FAILFAST").csv(path))
+    return _strings(rows, restore_breaks)
 
 
 def write_single_file(df: DataFrame, path: str, header: bool = True,

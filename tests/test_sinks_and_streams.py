@@ -17,7 +17,8 @@ def test_csv_round_trip_many_files(spark, sf001, scratch):
     metrics = records_jobs.file_metrics(spark, sf001)
     back = records_jobs.metrics_csv_export(spark, sf001, path=os.path.join(scratch, "csv"))
     assert bag(back.collect()) == bag(metrics.collect())
-    odd = spark.createDataFrame([("a,b", 'q"uote', None), ("", "line\nbreak", 1.0000000000000002)],
+    odd = spark.createDataFrame([("a,b", 'q"uote', None), ("", "line\nbreak\r\n", 1.0000000000000002),
+                                 ("\\N", "\\n\\\\n\\\n ", 0.1), (None, "\\", 2.0)],
                                 "s string, t string, d double").repartition(2)
     out = os.path.join(scratch, "odd")
     sinks.write_csv(odd, out)
@@ -25,6 +26,16 @@ def test_csv_round_trip_many_files(spark, sf001, scratch):
     assert bag(back.collect()) == bag(odd.collect())
 
 
+def test_metrics_export_keeps_names_with_line_breaks(spark, scratch):
+    # Made up for the test: a file name that holds a line break.
+    name = "A\n\\nB.java"
+    records = [("r", out, f"{name}:getIt:x") for out in ("method_ids", "method_map")]
+    spark.createDataFrame(records, tables.EXTRACT_RECORDS).write.parquet(f"{scratch}/extract_records.parquet")
+    spark.createDataFrame([("r", f"{name}:2:10")], tables.FIX_COUNT_RECORDS).write.parquet(
+        f"{scratch}/fix_count_records.parquet")
+    assert [r.filename for r in records_jobs.metrics_csv_export(spark, scratch).collect()] == [name]
+
+
 def test_colon_records_append(spark, scratch):
     df = spark.createDataFrame([("A.java", 3, 10)], "f string, n long, s long")
     out = os.path.join(scratch, "bugs")

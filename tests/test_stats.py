@@ -150,3 +150,10 @@ def test_cross_validation_and_quantiles(spark, sf001):
         hi = np.searchsorted(col, r.value, side="right")
         target = r.q * n
         assert lo - (0.01 * n + 1) <= target <= hi + (0.01 * n + 1)
+
+
+def test_cross_validation_of_few_or_no_rows(spark):
+    columns = [S.RESPONSE, *S.PREDICTORS]
+    rows = spark.createDataFrame([[1.0] * len(columns)], ", ".join(f"{c} double" for c in columns))
+    assert {r.n for r in S.cross_validated_rmse(rows).collect()} == {1}
+    assert {(r.n, r.cv_rmse) for r in S.cross_validated_rmse(rows.limit(0)).collect()} == {(0, None)}
