@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from namelens.session import cut_lineage, reused
+from namelens.session import reused, stored
 
 RESPONSE = "bug_fixes"
 NUMERIC_COLUMNS = ("bug_fixes", "file_size", "id_avg", "id_unique", "method_avg",
@@ -173,21 +173,31 @@ def midranks(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, group: Seq
                     (F.col("below") + (F.col("rows") + 1) / 2.0).cast("double").alias("midrank")))
 
 
+FREQUENT = 1000  # a value is frequent if it holds at least this part of the rows
+
+
 def ranked_rows(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
                 group: Sequence[str] = ()) -> DataFrame:
     """Rows with every column replaced by its midrank (within ``group``).
 
-    Each row is tagged with an id so that its ranks can be gathered again.  The
-    tagged rows are written to the shared checkpoint folder when the session
-    names one, so a recomputation after a lost executor cannot give a row a
-    different id.
+    Ranks are looked up column by column, so a row stays one row.  The ranks of frequent
+    values, at most ``FREQUENT`` a column, are sent to every task; those of all others are
+    joined by value, which no value can then make uneven.
     """
-    with_id = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
-    long = _long_values(with_id, columns, group, extra=["_row"])
-    ranks = midranks(df, columns, group)
-    joined = long.join(ranks, [*group, "metric", "value"], "inner")
-    return (joined.groupBy(*group, "_row").pivot("metric", list(columns))
-            .agg(F.first("midrank")).drop("_row"))
+    ranks = stored(midranks(df, columns, group), "midranks")
+    n_rows = ranks.where(F.col("metric") == columns[0]).agg(F.sum("rows")).first()[0] or 0
+    out = df.select(*group, *[F.col(c).cast("double").alias(c) for c in columns])
+    for c in columns:
+        own = ranks.where(F.col("metric") == c).withColumnRenamed("value", c)
+        often = F.col("rows") * FREQUENT >= n_rows
+        # Rows that have their rank get keys of their own, spread evenly, that match nothing.
+        spread = F.pmod(F.xxhash64(*[k for k in out.columns if k not in group]), F.lit(1 << 20)) + 1
+        out = (out.join(F.broadcast(own.where(often).select(*group, c, F.col("midrank").alias("_often"))), [*group, c], "left")
+               .withColumn("_key", F.when(F.col("_often").isNull(), F.lit(0)).otherwise(spread))
+               .join(own.where(~often).select(*group, c, F.lit(0).alias("_key"), "midrank"), [*group, c, "_key"], "left")
+               .select(*group, *[k for k in out.columns if k not in (*group, c)],
+                       F.coalesce("_often", "midrank").alias(f"_{c}")))
+    return out.select(*group, *[F.col(f"_{c}").alias(c) for c in columns])
 
 
 def spearman(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, diagonal: bool = True) -> DataFrame:
