@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelens.operators import effects
 from namelens.operators import stats as S
 from namelens.plans.records_jobs import metrics_table
 
@@ -29,6 +30,11 @@ def metric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.metric_correlations(metrics_table(spark, tables_dir))
 
 
+def name_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each naming metric goes with fixes at equal file size, within projects."""
+    return effects.name_effects(metrics_table(spark, tables_dir))
+
+
 def metric_midranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Midrank of every distinct value of each numeric column."""
     rows = S.complete_rows(metrics_table(spark, tables_dir))

@@ -79,32 +79,34 @@ def files_in(places: DataFrame) -> DataFrame:
     return rows
 
 
-def lines_of_part(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
+def lines_of_part(file: pa.NativeFile, start: int, end: int, line_end: re.Pattern[bytes] = _LINE_END) -> list[bytes]:
     """The lines that begin in this part of a file; the last one may go on after it."""
     before = max(start - 1, 0)
     data = file.read_at(end - before, before)
     first = 0
     if start:
-        line_end = _LINE_END.search(data)
-        if line_end is None or before + line_end.end() >= end:
+        earlier = line_end.search(data)
+        if earlier is None or before + earlier.end() >= end:
             return []
-        first = line_end.end()
+        first = earlier.end()
     parts, at = [data[first:]], end
-    last = _LINE_END.search(data, max(first, len(data) - 1))
+    last = line_end.search(data, max(first, len(data) - 1))
     while last is None:
         more = file.read_at(1 << 20, at)
         if not more:
             break
-        last = _LINE_END.search(more)
+        last = line_end.search(more)
         parts.append(more[:last.end()] if last else more)
         at += len(more)
-    return b"".join(parts).splitlines()
+    lines = line_end.split(b"".join(parts))
+    return lines[:-1] if not lines[-1] else lines
 
 
-def text_lines(places: DataFrame) -> DataFrame:
+def text_lines(places: DataFrame, separator: str | None = None) -> DataFrame:
     """Every line of the UTF-8 text files: the columns of ``places`` but folder, and line.
 
-    A line ends at a line feed, a carriage return or both; every other character stays.  Files
+    A line ends at a line feed, a carriage return or both, or else at the one-byte
+    ``separator``; every other character stays.  Files
     whose name starts with ``_`` or ``.``, the marks and checksums of writers, are left out.
     Large files are read by many tasks.
     """
@@ -113,6 +115,7 @@ def text_lines(places: DataFrame) -> DataFrame:
     parts = (files_in(places).where("file_size > 0 and not substring_index(path, '/', -1) rlike '^[_.]'")
              .select(*others, "folder", "path", "file_size", part.alias("start")))
     schema = T.StructType([*places.select(*others).schema.fields, T.StructField("line", T.StringType())])
+    line_end = re.compile(re.escape(separator.encode())) if separator else _LINE_END
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +123,7 @@ def text_lines(places: DataFrame) -> DataFrame:
                 system, root = open_folder(folder)
                 with system.open_input_file(f"{root}/{path}" if path else root) as file:
                     lines = [line.decode("utf-8", "replace")
-                             for line in lines_of_part(file, start, min(start + SPLIT_BYTES, size))]
+                             for line in lines_of_part(file, start, min(start + SPLIT_BYTES, size), line_end)]
                 keys = batch.slice(i, 1).take(pa.array([0] * len(lines), pa.int64())).columns[:-4]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(lines, pa.string())], names=schema.names)
 

@@ -5,6 +5,7 @@ import re
 
 from namelens.plans import history_jobs, records_jobs
 from namelens.sources import files
+from namelens.sources.git_log import commits_from_log
 
 
 def write(path, content):
@@ -67,3 +68,12 @@ def test_metrics_from_text_files(spark, scratch):
                                    "run string, output string, folder string")
     rows = sorted(map(tuple, records_jobs.metrics_from_text_files(places).collect()))
     assert rows == [(run, "A.java", 3, 70, 3.0, 2, 2.0, 1, 3.0, 1) for run in (" 7 ", " 7 ", "007", "007")]
+
+
+def test_commits_from_log(spark, scratch):
+    # Made up for the test: messages with every kind of line break, and one that is empty.
+    message = "﻿Fix\r\n\r\n\tx\ry \n"
+    write(f"{scratch}/log", f"\x1ec1\x1f{message}\x1f\nb c.java\na.java\n\x1ec2\x1f\x1f\n".encode())
+    logs = spark.createDataFrame([("007", f"{scratch}/log")], "repo string, folder string")
+    assert sorted(map(tuple, commits_from_log(logs).collect())) == [
+        ("007", "c1", message, ["a.java", "b c.java"]), ("007", "c2", "", [])]
