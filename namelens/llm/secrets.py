@@ -12,6 +12,8 @@ All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,14 @@ PATTERNS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# What count * log2(count) gains when a character's count rises by one, from 0, 1, 2 and so on.
+GAINS = [(n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0) for n in range(WINDOW + 1)]
 # Character classes: pattern of the whole string, and the bits per character from which a
 # window of 20 counts as random.  Such a window has 4.32 bits at most.
 CLASSES = (("^[0-9a-fA-F]+$", 3.0), ("^([a-z0-9_-]+|[A-Z0-9_-]+)$", 3.7), ("", 3.8))
-# Strings that are no secrets: words joined by dashes, slashes or underscores, paths,
-# identifiers of the form 8-4-4-4-12, strings without a digit, and announced examples.
-ALLOWED = (r"^[A-Za-z]*([-_/=+]+[A-Za-z]*)*$",
+# Strings that are no secrets: those without a digit, which are mostly names, paths and words
+# joined by dashes, then numbers, identifiers of the form 8-4-4-4-12 and announced examples.
+ALLOWED = (r"^[^0-9]+$",
            r"^[0-9]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"(?i)example|placeholder|changeme|xxxx|abcdefgh|12345678")
@@ -63,35 +67,31 @@ def _long_enough(text: Column, pattern: str, group: int, least: int) -> Column:
                     lambda m: F.length(F.regexp_extract(m["value"], pattern, group)) >= least)
 
 
-def _term(count: Column) -> Column:
-    """A character's share of the entropy sum, by its count in the window."""
-    return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-
-
 def window_entropy(value: Column) -> Column:
     """Largest Shannon entropy, in bits per character, of any window of ``WINDOW``.
 
-    ``counts`` holds the count of each ASCII character in the window.  The entropy is
-    log2(window) less the sum of count * log2(count) over the window's length, and that
-    sum changes by one character's term when a character enters or leaves.
+    The entropy is log2(window) less the sum of count * log2(count) over the window's
+    characters, divided by its length.  When a character enters or leaves, only its own
+    count changes, so the sum changes by one entry of ``GAINS`` each.
     """
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1)))
-
-    def step(acc: Column, i: Column) -> Column:
-        entering = code(i)
-        leaving = F.when(i > WINDOW, code(i - WINDOW)).otherwise(-1)
-        gained, lost = F.get(acc["counts"], entering), F.get(acc["counts"], leaving)
-        total = F.when(entering == leaving, acc["total"]).otherwise(
-            acc["total"] + _term(gained + 1) - _term(gained)
-            + F.coalesce(_term(lost - 1) - _term(lost), F.lit(0.0)))
-        counts = F.transform(acc["counts"], lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(i >= WINDOW, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float(WINDOW * WINDOW)).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda acc: acc["least"])
-    return F.log2(F.lit(float(WINDOW))) - least / WINDOW
+    def slide(codes: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            before = F.slice(codes, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
+            count = lambda code: F.size(F.filter(before, lambda c: c == code))
+            entering, leaving = F.get(codes, i - 1), F.get(codes, i - WINDOW - 1)
+            total = F.when(entering == leaving, acc["total"]).otherwise(
+                acc["total"] + F.get(gains, count(entering)) - F.coalesce(F.get(gains, count(leaving) - 1), F.lit(0.0)))
+            return F.struct(total.alias("total"),
+                            F.when(i > WINDOW, F.least(acc["least"], acc["total"])).otherwise(acc["least"]).alias("least"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(float(WINDOW * WINDOW)).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step,
+                           lambda acc: F.least(acc["least"], acc["total"]))
+
+    gains = F.array(*[F.lit(gain) for gain in GAINS])
+    # An array of one item names the codes, so that they are made once and not at each step.
+    codes = F.transform(F.split(value, ""), F.ascii)
+    return F.log2(F.lit(float(WINDOW))) - F.get(F.transform(F.array(codes), slide), F.lit(0)) / WINDOW
 
 
 def looks_random(value: Column) -> Column:
