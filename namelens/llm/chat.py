@@ -37,6 +37,8 @@ from namelens.llm.storage import plain_text, saved
 RANKS = "byte_bpe_50k.tiktoken"
 # How texts are cut into words before merging; this pattern belongs to the rank file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space too long for that pattern's matcher.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]")
 BEGIN, END, USER, USER_END, ROLE, ROLE_END = range(len(CONTROLS))
 
@@ -55,25 +57,46 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+class Tokenizer(tiktoken.Encoding):
+    """Encodes texts with white space of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__("chat", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.one_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_text(self, text: str) -> list[int]:
+        """Token ids of a text.
+
+        A long run of white space is one word for the pattern, less its last character if
+        more text follows, which then belongs to what follows.
+        """
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encode_ordinary(text[at:run.start()]) + self.one_word.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.encode_ordinary(text[at:])
+
+
 @lru_cache(maxsize=2)
-def encoding(folder: str) -> tiktoken.Encoding:
+def encoding(folder: str) -> Tokenizer:
     """The tokenizer of the rank file in ``folder``, built once in each worker."""
     with open(os.path.join(folder, RANKS), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer(ranks)
 
 
-def assemble(tokenizer: tiktoken.Encoding, first: bool, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
+def assemble(tokenizer: Tokenizer, first: bool, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids and loss mask of one turn."""
     reserved = tokenizer.n_vocab
     control = lambda which: [reserved + which]
-    body = tokenizer.encode_ordinary(escape(text))
+    body = tokenizer.encode_text(escape(text))
     if role == "user":
         segments = [control(USER), body, control(USER_END)]
     elif role == "assistant":
         segments = [[], body, control(END)]
     else:
-        segments = [control(ROLE) + tokenizer.encode_ordinary(escape(role)) + control(ROLE_END), body, control(END)]
+        segments = [control(ROLE) + tokenizer.encode_text(escape(role)) + control(ROLE_END), body, control(END)]
     if first:
         segments[0] = control(BEGIN) + segments[0]
     ids = np.array([i for segment in segments for i in segment], np.int32)
@@ -84,7 +107,7 @@ def assemble(tokenizer: tiktoken.Encoding, first: bool, role: str, text: str) ->
     return ids, np.cumsum(marks[:-1], dtype=np.int8)
 
 
-def read_turn(tokenizer: tiktoken.Encoding, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, int]:
+def read_turn(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, int]:
     """Role, text, text under the loss mask and formatted length, from the tokens alone."""
     reserved = tokenizer.n_vocab
     places = np.flatnonzero(ids >= reserved)
