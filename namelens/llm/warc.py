@@ -29,6 +29,7 @@ from namelens.llm.storage import plain_text, saved, table
 from namelens.session import work_dir
 
 ARCHIVE_BYTES = 256 * 1024 * 1024   # a task begins a new file beyond this size
+MOST_TASKS = 4_096                  # tasks that read archives
 MERGE_ROWS = 2_000                  # rows of each run in memory while runs are merged
 CRAWL_TIME = "2024-01-01T00:00:00Z"  # capture time of pages that carry none
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -168,8 +169,9 @@ def read_archives(archives: DataFrame, id_type: str = "long") -> DataFrame:
                             rows = []
                 yield batch_of(rows)
 
-    # Each file is one task's work: every row holds the name of a large file.
-    captures = archives.repartition("archive").mapInArrow(
+    # Each row names a large file, so the few names are dealt evenly, one to a task.
+    tasks = max(1, min(archives.count(), MOST_TASKS))
+    captures = archives.coalesce(1).repartition(tasks).mapInArrow(
         run, ", ".join(f"{n} {'long' if k == pa.int64() else 'string'}" for n, k in zip(names, kinds)))
     return captures.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
@@ -252,4 +254,6 @@ def archive_and_index(pages: DataFrame, folder: str) -> DataFrame:
 
 def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the ``pages`` table in a fresh shared folder and return its capture index."""
-    return archive_and_index(table(spark, tables_dir, "pages"), work_dir(spark, "warc"))
+    return archive_and_index(table(spark, tables_dir, "pages"), work_dir(spark, "warc")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", "archive", "offset", "packed_bytes")
