@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from namelens.llm.storage import plain_text, table
 from namelens.llm.words import mixed, window_hashes, word_hashes
@@ -230,13 +231,15 @@ def judge(docs: DataFrame, classifier: Classifier, column: str = "text", keep_fr
                 [*batch.columns[:-1], *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 8, kinds)]],
                 names=[*batch.schema.names[:-1], *names])
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[:-1]]
-                       + [f"{n} {'boolean' if k == pa.bool_() else 'double' if k == pa.float64() else 'long'}"
-                          for n, k in zip(names, kinds)])
+    schema = StructType(given.schema.fields[:-1])
+    for name, kind in zip(names, kinds):
+        schema = schema.add(name, {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}[kind])
     return given.mapInArrow(run, schema)
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document, learned from the ``labels`` table."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return judge(docs, train(docs, table(spark, tables_dir, "labels"))).drop("text")
+    judged = judge(docs, train(docs, table(spark, tables_dir, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "probability")
