@@ -7,6 +7,9 @@ above the threshold: it skips passages, and blocks of items, whose best possible
 too low.  An item found counts as leaked when the document also repeats enough of the word
 sequences of its question and of its answer.
 
+Items shorter than a word sequence, such as "yes", stand in countless texts by chance.  They
+count as leaked only into a document that has no other words.
+
 Items are indexed by length class.  Passages are twice as long as the longest item of the
 class and overlap by half, so every copy of an item lies within one passage.
 """
@@ -20,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from namelens.llm.storage import plain_text, table
+from namelens.llm.storage import plain_text, saved, table
 from namelens.llm.words import window_hashes, word_hashes
 
 THRESHOLD = 0.7         # share of an item's weight that a passage has to hold
@@ -55,14 +59,19 @@ def sequences(words: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Inverted index of the items of one length class."""
+    """Inverted index of items of one length class.
+
+    ``items`` are (item_id, text).  ``holders`` has the number of items that hold each word,
+    ``count`` and ``mean`` are the number of items and their mean length; all three cover the
+    whole class, of which ``items`` may be a part.
+    """
 
-    def __init__(self, items: list[tuple], length: int):
+    def __init__(self, items: list[tuple], length: int, holders: dict[int, int], count: int, mean: float):
         self.length, self.items = length, items
         words = [np.unique(plain_words(text), return_counts=True) for _, text in items]
-        self.vocabulary, holders = np.unique(np.concatenate([w for w, _ in words]), return_counts=True)
-        rarity = np.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
-        mean = np.mean([n.sum() for _, n in words])
+        self.vocabulary = np.unique(np.concatenate([w for w, _ in words]))
+        held_by = np.array([holders[w] for w in self.vocabulary.view(np.int64).tolist()])
+        rarity = np.log(1 + (count - held_by + 0.5) / (held_by + 0.5))
         found: dict[int, list[tuple[int, float]]] = defaultdict(list)
         for item, (own, n) in enumerate(words):
             terms = np.searchsorted(self.vocabulary, own)
@@ -145,16 +154,26 @@ class ItemIndex:
 
 
 class Leaks:
-    """Indexes of all length classes, and the check of what they find."""
+    """Indexes of all length classes, and the check of what they find.
+
+    ``items`` are rows of :func:`items_with_statistics`.
+    """
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[Row]):
         classes = defaultdict(list)
-        self.parts = {}
-        for item_id, text in items:
-            if n := len(plain_words(text)):
-                classes[1 << (n - 1).bit_length()].append((item_id, text))
-                self.parts[item_id, text] = [sequences(plain_words(p)) for p in question_and_answer(text)]
-        self.indexes = [ItemIndex(own, length) for length, own in sorted(classes.items())]
+        self.parts, self.short = {}, {}
+        for row in items:
+            item = row["item_id"], row["text"]
+            classes[row["length"]].append(row)
+            self.parts[item] = [sequences(plain_words(p)) for p in question_and_answer(row["text"])]
+            words = plain_words(row["text"])
+            if len(words) < SEQUENCE:
+                self.short[item] = words
+        self.indexes = []
+        for length, rows in sorted(classes.items()):
+            holders = {word: n for row in rows for word, n in zip(row["words"], row["holders"])}
+            self.indexes.append(ItemIndex([(r["item_id"], r["text"]) for r in rows], length, holders,
+                                          rows[0]["class_items"], rows[0]["class_mean"]))
         self.likely = np.zeros(1 << 16, bool)  # first bits of the words of all items
         for index in self.indexes:
             self.likely[index.vocabulary >> np.uint64(48)] = True
@@ -171,6 +190,9 @@ class Leaks:
         known = words[places]
         for index in self.indexes:
             for item, score in index.candidates(known, places).items():
+                short = self.short.get(index.items[item])
+                if short is not None and not np.array_equal(short, words):
+                    continue
                 if not repeated:
                     repeated = {n: window_hashes(words, n) for n in range(1, SEQUENCE + 1)}
                     own = np.unique(np.concatenate(list(repeated.values())))
@@ -178,7 +200,40 @@ class Leaks:
                 if question >= OVERLAP and answer >= OVERLAP:
                     found.append({"item_id": index.items[item][0], "score": score,
                                   "question_overlap": question, "answer_overlap": answer})
-        return sorted(found, key=lambda leak: (-leak["score"], str(leak["item_id"])))
+        return found
+
+
+def best_first(leaks: list[dict]) -> list[dict]:
+    """Leaks by falling score, then by item."""
+    return sorted(leaks, key=lambda leak: (-leak["score"], str(leak["item_id"])))
+
+
+def items_with_statistics(benchmark: DataFrame) -> DataFrame:
+    """The distinct items that have words, with BM25's statistics over their length class.
+
+    Columns: item_id, text, length (of the class), words (hashes), holders (items of the
+    class with each word), class_items and class_mean (words of an item).
+    """
+    items = benchmark.select("item_id", plain_text().alias("text")).distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [plain_words(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([1 << max(0, len(w) - 1).bit_length() for w in words], pa.int64()),
+                 pa.array([len(w) for w in words], pa.int64()),
+                 pa.array([np.unique(w).view(np.int64) for w in words], pa.list_(pa.int64()))],
+                names=["item_id", "text", "length", "n", "words"])
+
+    described = saved(items.mapInArrow(run, StructType([*items.schema.fields]).add("length", "long").add("n", "long")
+                                       .add("words", ArrayType(LongType()))).where("n > 0"), "test-items")
+    classes = described.groupBy("length").agg(F.count("*").alias("class_items"), F.avg("n").alias("class_mean"))
+    each = described.select("item_id", "text", "length", F.explode("words").alias("word"))
+    holders = each.groupBy("length", "word").agg(F.count("*").alias("holders"))
+    return (each.join(holders, ["length", "word"]).groupBy("item_id", "text", "length")
+            .agg(F.collect_list(F.struct("word", "holders")).alias("held")).join(classes, "length")
+            .select("item_id", "text", "length", F.col("held.word").alias("words"), F.col("held.holders").alias("holders"),
+                    "class_items", "class_mean"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text", index_items: int = INDEX_ITEMS) -> DataFrame:
@@ -189,27 +244,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text", inde
     words, have no leaks; repeated items count once.  The index goes to every task, so it
     holds ``index_items`` items at most; more items take further indexes, in one pass.
     """
-    items = benchmark.select("item_id", plain_text().alias("text")).distinct()
-    shards = max(1, -(-items.count() // index_items))
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    leak = f"array<struct<item_id:{kind},score:double,question_overlap:double,answer_overlap:double>>"
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "leaks"],
-                       F.array().cast(leak).alias("leaks"), plain_text(column).alias("__text"))
-
-    def search(sent):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                before = batch.column(batch.num_columns - 2)
-                leaks = [b.as_py() + sent.value.of(t.as_py()) for b, t in zip(before, batch.column(batch.num_columns - 1))]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-2], pa.array(leaks, before.type), batch.columns[-1]], names=batch.schema.names)
-        return run
-
+    items = saved(items_with_statistics(benchmark), "test-item-words")
+    shards = -(-items.count() // index_items)
+    sent = []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        index = Leaks(sorted(map(tuple, own), key=str))
-        rows = rows.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(index)), rows.schema)
-    return rows.drop("__text")
+        index = Leaks(sorted(own, key=lambda row: str((row["item_id"], row["text"]))))
+        sent.append(docs.sparkSession.sparkContext.broadcast(index))
+    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "leaks"], plain_text(column).alias("__text"))
+    leak = (StructType().add("item_id", benchmark.schema["item_id"].dataType).add("score", "double")
+            .add("question_overlap", "double").add("answer_overlap", "double"))
+    schema = StructType(rows.schema.fields[:-1]).add("leaks", ArrayType(leak))
+    id_kind = {"string": pa.string(), "int": pa.int32()}.get(leak["item_id"].dataType.simpleString(), pa.int64())
+    kind = pa.list_(pa.struct([("item_id", id_kind), *[(name, pa.float64()) for name in leak.names[1:]]]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaks = [[leak for index in sent for leak in index.value.of(text.as_py())] for text in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([best_first(found) for found in leaks], kind)],
+                                             names=[*batch.schema.names[:-1], "leaks"])
+
+    return rows.mapInArrow(run, schema)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
