@@ -28,7 +28,8 @@ def method_rank(calls: DataFrame, damping: float = DAMPING, tolerance: float = T
     factor: weights are computed without it and divided by their sum at the end.  Rounds stop
     when no rank of any run changes by more than ``tolerance``; the weights lose the rest of
     their error by a factor of ``damping`` or less in each round.  Links and weights are spread by
-    run and name, so one large project is the work of many tasks.
+    run and name, so one large project is the work of many tasks.  They are joined by sorting: a
+    broadcast would send them through the driver in every round.
     """
     links = stored(calls.select("run", "method", "callee").distinct(), "links")
     end = lambda name, callers, callees: links.select("run", F.col(name).alias("name"), F.lit(callers).alias("callers"),
@@ -36,7 +37,7 @@ def method_rank(calls: DataFrame, damping: float = DAMPING, tolerance: float = T
     nodes = stored(end("method", 0, 1).union(end("callee", 1, 0)).groupBy(*NODE)
                    .agg(F.sum("callers").alias("callers"), F.sum("callees").alias("callees")), "nodes")
     base = nodes.select(*NODE, F.lit(1 - damping).alias("weight"))
-    shares = links.withColumnRenamed("method", "name").join(
+    shares = links.withColumnRenamed("method", "name").hint("merge").join(
         nodes.select(*NODE, F.try_divide(F.lit(damping), "callees").alias("share")), NODE)
     shares = stored(shares, "shares")
 
@@ -44,13 +45,13 @@ def method_rank(calls: DataFrame, damping: float = DAMPING, tolerance: float = T
     while change is None or change > tolerance:
         after = weights
         for _ in range(ROUNDS):
-            passed = shares.join(after, NODE).select("run", F.col("callee").alias("name"),
+            passed = shares.hint("merge").join(after, NODE).select("run", F.col("callee").alias("name"),
                                                      (F.col("weight") * F.col("share")).alias("weight"))
             after = base.union(passed).groupBy(*NODE).agg(F.sum("weight").alias("weight"))
         after = stored(after, "weights")
         change = _largest_change(weights, after)
         weights = after
-    return (nodes.join(_ranks(weights), NODE)
+    return (nodes.hint("merge").join(_ranks(weights), NODE)
             .select(*NODE, F.col("callers").cast("long"), F.col("callees").cast("long"), "rank"))
 
 
@@ -60,5 +61,5 @@ def _ranks(weights: DataFrame) -> DataFrame:
 
 
 def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    pairs = _ranks(before).withColumnRenamed("rank", "old").join(_ranks(after), NODE)
+    pairs = _ranks(before).withColumnRenamed("rank", "old").hint("merge").join(_ranks(after), NODE)
     return pairs.agg(F.max(F.abs(F.col("rank") / F.col("old") - 1))).first()[0] or 0.0

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from namelens.operators import call_graph
 from namelens.operators.call_graph import method_rank
 
 
@@ -38,3 +39,12 @@ def test_ranks_equal_the_exact_solution(spark):
 
 def test_no_calls(spark):
     assert method_rank(spark.createDataFrame([], "run string, method string, callee string")).collect() == []
+
+
+def test_rounds_send_no_links_through_the_driver(spark, monkeypatch):
+    plans, store = [], call_graph.stored
+    monkeypatch.setattr(call_graph, "stored", lambda df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or store(df, name))
+    method_rank(spark.createDataFrame([("one", "a", "b"), ("one", "b", "c")], "run string, method string, callee string"))
+    assert len(plans) > 3
+    assert not any("BroadcastExchange" in plan for plan in plans)
