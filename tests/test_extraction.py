@@ -203,3 +203,20 @@ def test_scanner_batches_are_bounded_and_complete(monkeypatch):
     assert sum(b.num_rows for b in out) == 2 * sum(per_file)
     assert all(b.num_rows < 5 + max(per_file) for b in out)
     assert len(out) > 2
+
+
+def test_scanner_holds_one_file_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from namelens.functions.java_syntax import scan_batches
+    text = "class A {} //" + "x" * 20_000
+    batch = pa.RecordBatch.from_pydict({"repo": ["r"] * 500, "path": ["A.java"] * 500, "filename": ["A.java"] * 500,
+                                        "content": [text] * 500})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in scan_batches(iter([batch]))) == 500
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
