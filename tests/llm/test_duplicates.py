@@ -103,6 +103,27 @@ def test_lines_with_changed_words_go(spark):
     assert sum(2 * i + 1 in gone for i in range(600, 700)) >= 95
 
 
+def test_lines_near_a_copy_but_not_its_original_go(spark):
+    """The third line is close to the second only, and shares no section with it that the first lacks."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvwz", k=6)) for _ in range(28)]
+    first, second, third = (words[:6] + words[24:24 + n] + words[6 + n:24] for n in (0, 2, 4))
+    lines = [" ".join(line) for line in (first, second, third)]
+    assert edits(lines[0], lines[2]) > len(lines[0]) // 10 >= max(edits(*lines[:2]), edits(*lines[1:]))
+    df = spark.createDataFrame([(i, lines[max(0, i - 2)]) for i in range(5)], "doc_id long, text string")
+    got = line_dedup.deduplicate_lines(df).where("n_removed = 0").collect()
+    assert [r["doc_id"] for r in got] == [0]
+
+
+def test_long_lines_that_are_alike_in_the_middle_only_go(spark):
+    words = [f"{chr(97 + i % 26)}{i * 7919 % 1000}word" for i in range(100)]
+    copy = list(words)
+    for at in (3, 9, 15, 21, 78, 84, 90, 96):
+        copy[at] = "changed"
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in line_dedup.deduplicate_lines(df).collect()} == {1: 0, 2: 1}
+
+
 def edits(a, b):
     """The Levenshtein distance."""
     row = list(range(len(b) + 1))
