@@ -8,11 +8,12 @@ scored in Arrow batches against fixed thresholds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,7 @@ KEEP_FROM = 0.5         # calibrated probability from which a document is kept
 SAMPLE_ROWS = 2_000     # labelled documents that the classifier learns from, at most
 SAMPLE_CHARS = 10_000_000  # characters of their texts, at most, or the first document's
 BUCKET_BITS = 16        # hashed features of each of the four kinds: 2 ** BUCKET_BITS
+TERMS_AT_ONCE = 1 << 16  # products of the classifier's sums that are in memory at a time
 SAME_WORD = np.uint64(1)  # stands for a word equal to the one before it
 
 
@@ -96,6 +98,20 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _sums(starts: np.ndarray, size: int, terms: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Sums of ``terms`` from each start to the next one, the last to ``size``.
+
+    Starts rise strictly.  Only some of the terms are in memory at a time.
+    """
+    sums, first = np.empty(len(starts)), 0
+    while first < len(starts):
+        end = max(first + 1, int(np.searchsorted(starts, starts[first] + TERMS_AT_ONCE)))
+        part = slice(int(starts[first]), int(starts[end]) if end < len(starts) else size)
+        sums[first:end] = np.add.reduceat(terms(part), starts[first:end] - part.start)
+        first = end
+    return sums
+
+
 def fit_classifier(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
                    steps: int = 60, penalty: float = 1e-5) -> Classifier:
     """Fit weights on four fifths of the rows and calibrate on the rest.
@@ -114,23 +130,30 @@ def fit_classifier(features: list[tuple[np.ndarray, np.ndarray]], labels: np.nda
         documents[buckets] += 1
     used = documents >= min(FEWEST_DOCUMENTS, 1 + len(labels) // 20)
     number = (np.cumsum(used) - 1).astype(np.int32)
-    row = np.repeat(np.arange(len(labels), dtype=np.int32), [np.count_nonzero(used[b]) for b, _ in features])
-    bucket = np.concatenate([number[b[used[b]]] for b, _ in features])
-    share = np.concatenate([s[used[b]] for b, s in features])
+    # Sums by row and, over a copy sorted by bucket, by bucket.  A last zero ends the rows.
+    sizes = np.array([np.count_nonzero(used[b]) for b, _ in features])
+    total, filled = int(sizes.sum()), np.flatnonzero(sizes)
+    row_starts, bucket_starts = (np.cumsum(sizes) - sizes)[filled], np.cumsum(documents[used]) - documents[used]
+    bucket, share = np.zeros(total + 1, np.int32), np.zeros(total + 1, np.float32)
+    row_of, share_of = np.empty(total, np.int32), np.empty(total, np.float32)
+    begin, free = 0, bucket_starts.copy()
+    for row, (buckets, shares) in enumerate(features):
+        kept = used[buckets]
+        own, end = number[buckets[kept]], begin + sizes[row]
+        bucket[begin:end] = own
+        share[begin:end] = shares[kept]
+        # A row has each bucket once.
+        row_of[free[own]], share_of[free[own]] = row, share[begin:end]
+        free[own] += 1
+        begin = end
     used = np.flatnonzero(used)
-    # Sums by row and, over a copy sorted by bucket, by bucket; a last zero ends both.
-    row_starts = np.searchsorted(row, np.arange(len(labels)))
-    order = np.argsort(bucket, kind="stable").astype(np.int32)
-    bucket_starts = np.searchsorted(bucket[order], np.arange(len(used)))
-    row_of, share_of = row[order], share[order]
-    del order
-    empty_rows = np.bincount(row, minlength=len(labels)) == 0
     fitted = ~held
     weights, bias = np.zeros(len(used)), float(np.log(rate / (1 - rate)))
 
     def raw() -> np.ndarray:
-        terms = np.append(share * weights[bucket], 0.0)
-        return np.where(empty_rows, 0.0, np.add.reduceat(terms, row_starts)) + bias
+        sums = np.zeros(len(labels))
+        sums[filled] = _sums(row_starts, total + 1, lambda part: share[part] * weights[bucket[part]])
+        return sums + bias
 
     # Classes weigh the same, so that a rare one isn't given up.
     weight = np.where(labels == 1, 0.5 / max(1, (labels[fitted] == 1).sum()),
@@ -138,7 +161,8 @@ def fit_classifier(features: list[tuple[np.ndarray, np.ndarray]], labels: np.nda
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
         error = (_logistic(raw()) - labels) * weight
-        slope = np.append(np.add.reduceat(share_of * error[row_of], bucket_starts) + penalty * weights, error.sum())
+        by_bucket = _sums(bucket_starts, total, lambda part: share_of[part] * error[row_of[part]])
+        slope = np.append(by_bucket + penalty * weights, error.sum())
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         move = 0.3 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -197,9 +221,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     sample = (docs.select("doc_id", plain_text().alias("text")).join(F.broadcast(chosen), "doc_id")
               .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
               .mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, quality int, "
-                               "buckets array<int>, shares array<float>").toArrow().sort_by("doc_id"))
-    features = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(sample["buckets"], sample["shares"])]
-    return fit_classifier(features, sample["quality"].to_numpy())
+                               "buckets array<int>, shares array<float>").toArrow())
+    # Rows are read in order where they lie; a sorted table would be a copy.
+    order = pc.sort_indices(sample, [("doc_id", "ascending")])
+    features = [tuple(sample[name][i].values.to_numpy() for name in ("buckets", "shares")) for i in order.to_pylist()]
+    model = fit_classifier(features, sample["quality"].take(order).to_numpy())
+    del sample, features
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def judge(docs: DataFrame, classifier: Classifier, column: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
