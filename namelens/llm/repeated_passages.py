@@ -12,8 +12,8 @@ smaller doc_id.  Equal strings have to meet without all strings being moved:
     settled by their smallest doc_id, already before the shuffle where one task has them.
 4.  Runs that share an anchor but differ are suffix sorted in their bin by bucket-pointer
     refinement: suffixes start in buckets by their first 8 bytes, and each step sorts the
-    undecided ones by their bucket and the bucket found some bytes further on, so buckets
-    refined to 8 bytes decide 16, these decide 32, and these 50.
+    undecided ones by their bucket and the bucket found some bytes further on, until all
+    50 bytes are compared.  A string that is alone in its bucket is decided.
 """
 
 from __future__ import annotations
@@ -124,16 +124,19 @@ def string_groups(text: bytes, starts: np.ndarray) -> np.ndarray:
     ``text`` has 50 bytes from every start on.
     """
     buckets = np.unique(packed_bytes(text + bytes(LENGTH)), return_inverse=True)[1]
-    size, known = 8, len(buckets)
-    while size < LENGTH:
-        step = min(size, LENGTH - size)
-        # At the last step only the starts asked for are undecided.
-        places = starts if size + step == LENGTH else np.arange(known - step)
-        pairs = buckets[places] * np.int64(known) + buckets[places + step]
-        buckets = np.unique(pairs, return_inverse=True)[1]
-        size += step
-        known -= step
-    return buckets
+    known = np.int64(len(buckets))
+    group = np.arange(len(starts))
+    undecided, own = group, buckets[starts]
+    # The last bytes come first: most different strings of one anchor already differ there.
+    for further in (LENGTH - 8, *range(8, LENGTH - 8, 8)):
+        own = np.unique(own * known + buckets[starts[undecided] + further], return_inverse=True)[1]
+        # A string that is alone in its bucket has no equal.
+        several = np.bincount(own)[own] > 1
+        undecided, own = undecided[several], own[several]
+    first = np.empty(own.max(initial=-1) + 1, np.int64)
+    first[own] = undecided
+    group[undecided] = first[own]
+    return group
 
 
 def covered_strings(entries: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

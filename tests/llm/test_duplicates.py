@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from namelens.llm import line_dedup, near_duplicates, repeated_passages
@@ -166,3 +167,19 @@ def test_groups_of_a_block_join_through_any_link(spark):
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == least
     assert 6 < len(set(least.values())) < len(rows)
+
+
+def test_equal_strings_share_a_group_and_decided_ones_are_not_sorted_again(monkeypatch):
+    draw, unique, sorted_places = random.Random(3), np.unique, []
+    monkeypatch.setattr(np, "unique", lambda x, **k: sorted_places.append(len(x)) or unique(x, **k))
+    for letters in (b"a", b"ab", bytes(range(97, 123))):
+        passage = bytes(draw.choices(letters, k=70))
+        text = b"".join(bytes(draw.choices(letters, k=90)) + passage for _ in range(6))
+        starts = np.array([i for i in range(len(text) - 49) if i % 7])
+        groups = repeated_passages.string_groups(text, starts)
+        strings = [text[i:i + 50] for i in starts]
+        assert len(set(zip(groups.tolist(), strings))) == len(set(groups.tolist())) == len(set(strings))
+    sorted_places.clear()
+    text = bytes(draw.choices(range(256), k=5_000))
+    assert len(set(repeated_passages.string_groups(text, np.arange(4_951)).tolist())) == 4_951
+    assert sum(sorted_places) < 2.5 * len(text)
