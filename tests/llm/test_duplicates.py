@@ -169,6 +169,24 @@ def test_groups_of_a_block_join_through_any_link(spark):
     assert 6 < len(set(least.values())) < len(rows)
 
 
+def test_copies_that_share_many_shingles_are_one_block(spark, monkeypatch):
+    sizes, saved = {}, near_duplicates.saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        sizes[name] = max(sizes.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "saved", counted)
+    rng, rows = random.Random(9), []
+    for family in range(5):
+        words = [f"w{family}x{i}" for i in range(400)]
+        rows += [(len(rows) + k, " ".join([*words, f"end{rng.random()}"])) for k in range(8)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i // 8 * 8 for i in range(40)}
+    assert 40 <= sizes["blocks"] <= 5 * len(rows)
+
+
 def test_equal_strings_share_a_group_and_decided_ones_are_not_sorted_again(monkeypatch):
     draw, unique, sorted_places = random.Random(3), np.unique, []
     monkeypatch.setattr(np, "unique", lambda x, **k: sorted_places.append(len(x)) or unique(x, **k))
